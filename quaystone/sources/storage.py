@@ -8,6 +8,7 @@ machine that started the job.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,17 @@ def storage_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(shared_root(spark), "quaystone", *parts)
 
 
+def source_scoped_path(spark: SparkSession, source: str, *parts: str) -> str:
+    """A storage folder private to one input location.
+
+    Jobs that keep progress (streams, incremental merges) must not mix the
+    progress of two different inputs, so their folder carries a digest of
+    the input's path.
+    """
+    digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
+    return storage_path(spark, *parts, digest)
+
+
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Writes ``df`` as Parquet at ``path``, replacing what was there.
 

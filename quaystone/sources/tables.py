@@ -23,3 +23,18 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, base: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, base, n) for n in names]
+
+
+def read_stream(spark: SparkSession, base: str, name: str, files_per_batch: int = 1) -> DataFrame:
+    """One raw input table as a stream of Parquet files, a bounded number of files per micro-batch.
+
+    A table is normally a folder of files.  A table stored as one local file
+    is streamed from its folder with a file-name filter, since a stream
+    source must be a folder.
+    """
+    path = table_path(base, name)
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    if "://" not in path and os.path.isfile(path):
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    return reader.parquet(path)
