@@ -22,7 +22,10 @@ from quaystone.plans.serving import publish_all, unique_key_check
 AS_OF = dt.date(2025, 3, 31)
 ND_HORIZONS = (7, 30)
 REPORT_HORIZONS = (1, 7, 30)
-ZERO_AMOUNT = F.lit(0).cast("decimal(16,2)")
+
+
+def _zero_amount() -> Column:
+    return F.lit(0).cast("decimal(16,2)")
 
 
 def _with_place(fact: DataFrame, lookup: DataFrame, district_col: str) -> DataFrame:
@@ -110,7 +113,7 @@ def _all_horizons(sums: DataFrame, measures: Sequence[str], horizons: Sequence[i
         F.explode(F.array(*[F.lit(n).cast("tinyint") for n in horizons])).alias("recent_days"))
     out = keys.join(sums, "recent_days", "left")
     return out.select("recent_days", *[
-        F.coalesce(F.col(m), ZERO_AMOUNT if "amount" in m else F.lit(0).cast("long")).alias(m) for m in measures])
+        F.coalesce(F.col(m), _zero_amount() if "amount" in m else F.lit(0).cast("long")).alias(m) for m in measures])
 
 
 def logistics_dispatch_nd(dispatch_1d: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
@@ -122,14 +125,14 @@ def logistics_dispatch_td(dispatch_1d: DataFrame, as_of: dt.date = AS_OF) -> Dat
     """Dispatched waybills and amount to date: the sum of every daily row up to ``as_of``."""
     upto = dispatch_1d.where(F.col("dt") <= F.lit(as_of.isoformat()))
     return upto.agg(F.coalesce(F.sum("order_count"), F.lit(0)).cast("long").alias("order_count"),
-                    F.coalesce(F.sum("order_amount"), ZERO_AMOUNT).cast("decimal(16,2)").alias("order_amount"))
+                    F.coalesce(F.sum("order_amount"), _zero_amount()).cast("decimal(16,2)").alias("order_amount"))
 
 
 def advance_to_date(previous: DataFrame, day_1d: DataFrame) -> DataFrame:
     """The next day's to-date row: the previous to-date row plus that day's daily row(s)."""
     both = previous.select("order_count", "order_amount").unionByName(day_1d.select("order_count", "order_amount"))
     return both.agg(F.coalesce(F.sum("order_count"), F.lit(0)).cast("long").alias("order_count"),
-                    F.coalesce(F.sum("order_amount"), ZERO_AMOUNT).cast("decimal(16,2)").alias("order_amount"))
+                    F.coalesce(F.sum("order_amount"), _zero_amount()).cast("decimal(16,2)").alias("order_amount"))
 
 
 def logistics_transferred_td(transferred: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
@@ -137,7 +140,7 @@ def logistics_transferred_td(transferred: DataFrame, as_of: dt.date = AS_OF) ->
     upto = transferred.where(date_part("bound_finish_time") <= F.lit(as_of.isoformat()))
     once = upto.groupBy("order_id").agg(F.max("amount").alias("_amount"))
     return once.agg(F.count(F.lit(1)).cast("long").alias("order_count"),
-                    F.coalesce(F.sum("_amount"), ZERO_AMOUNT).cast("decimal(16,2)").alias("order_amount"))
+                    F.coalesce(F.sum("_amount"), _zero_amount()).cast("decimal(16,2)").alias("order_amount"))
 
 
 def logistics_in_transit(dispatch_td: DataFrame, transferred_td: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
@@ -156,9 +159,9 @@ def logistics_handling_stats(receive_1d: DataFrame, dispatch_1d: DataFrame, as_o
     r = receive_1d.select("dt", F.col("order_count").alias("receive_order_count"),
                           F.col("order_amount").alias("receive_order_amount"),
                           F.lit(0).cast("long").alias("dispatch_order_count"),
-                          ZERO_AMOUNT.alias("dispatch_order_amount"))
+                          _zero_amount().alias("dispatch_order_amount"))
     d = dispatch_1d.select("dt", F.lit(0).cast("long").alias("receive_order_count"),
-                           ZERO_AMOUNT.alias("receive_order_amount"),
+                           _zero_amount().alias("receive_order_amount"),
                            F.col("order_count").alias("dispatch_order_count"),
                            F.col("order_amount").alias("dispatch_order_amount"))
     measures = ["receive_order_count", "receive_order_amount", "dispatch_order_count", "dispatch_order_amount"]

@@ -116,39 +116,37 @@ def page_trend_summary(visit_summary: DataFrame, click_summary: DataFrame) -> Da
     )
 
 
-def uv_trend(trend: DataFrame, days: int = TREND_DAYS) -> DataFrame:
-    """``yyyy-MM-dd:uv`` entries of the last ``days`` dates of each page, oldest first.
+def with_uv_trend(page_days: DataFrame, days: int = TREND_DAYS, uv_col: str = "visitor_count") -> DataFrame:
+    """Adds ``last_30d_uv_trend``: ``yyyy-MM-dd:uv`` entries of the page's last ``days`` dates, oldest first.
 
-    A range frame over the page's own days replaces a band self-join: each
-    window partition is one page's dates, so its size grows with the calendar
-    and not with the log.
+    ``page_days`` holds one row per page-day of the trend summary.  A range
+    frame over the page's own days replaces a band self-join: each window
+    partition is one page's dates, so its size grows with the calendar and
+    not with the log.
     """
     w = Window.partitionBy("page_id").orderBy(F.unix_date("stat_date")).rangeBetween(-(days - 1), 0)
     entry = F.struct(
         F.col("stat_date").alias("d"),
-        F.concat(F.date_format("stat_date", "yyyy-MM-dd"), F.lit(":"), F.col("visitor_count").cast("string")).alias("t"),
+        F.concat(F.date_format("stat_date", "yyyy-MM-dd"), F.lit(":"), F.col(uv_col).cast("string")).alias("t"),
     )
     entries = F.array_sort(F.collect_list(entry).over(w))
-    return trend.select(
-        "page_id",
-        "stat_date",
-        F.array_join(F.transform(entries, lambda e: e["t"]), ",").alias("last_30d_uv_trend"),
-    )
+    return page_days.withColumn("last_30d_uv_trend", F.array_join(F.transform(entries, lambda e: e["t"]), ","))
 
 
 def page_analysis_board(
     visit_summary: DataFrame, click_summary: DataFrame, page_info: DataFrame, days: int = TREND_DAYS
 ) -> DataFrame:
-    """The published board: one row per known page-day with both visits and clicks."""
-    trend = page_trend_summary(visit_summary, click_summary)
-    pages = page_info.select("page_id", "page_name", "page_type")
-    board = (
-        visit_summary.select("page_id", "stat_date", "pv", "uv")
-        .join(click_summary.select("page_id", "stat_date", "total_click", "total_guide_pay", "top_click_section"),
-              ["page_id", "stat_date"], "inner")
-        .join(pages, "page_id", "inner")
-        .join(uv_trend(trend, days), ["page_id", "stat_date"], "inner")
-    )
+    """The published board: one row per known page-day with both visits and clicks.
+
+    The visit and click summaries are joined once; those page-days are exactly
+    the trend summary's rows, so the 30-day trend window runs over the same
+    joined rows and each summary is computed a single time.
+    """
+    both = visit_summary.select("page_id", "stat_date", "pv", "uv").join(
+        click_summary.select("page_id", "stat_date", "total_click", "total_guide_pay", "top_click_section"),
+        ["page_id", "stat_date"], "inner")
+    board = with_uv_trend(both, days, uv_col="uv").join(
+        page_info.select("page_id", "page_name", "page_type"), "page_id", "inner")
     return board.select(
         F.col("page_id").cast("int").alias("page_id"),
         "stat_date",
