@@ -435,7 +435,9 @@ def report_tables(t: PromoTables) -> dict[str, tuple[DataFrame, list[str]]]:
         "promo_period_overview": (promo_period_overview(sends, uses, t.agent, rfm), ["user_level", "period"]),
         "promo_activity_rank": (_activity_rank(t), ["activity_id"]),
         "promo_agent_report": (_agent_report(t), ["customer_service_id"]),
-        "promo_send_detail": (promo_send_detail(sends, uses, t.agent, rfm), ["send_id", "use_id"]),
+        # A serving key is never NULL: an unused send carries an empty use id in the serving copy.
+        "promo_send_detail": (promo_send_detail(sends, uses, t.agent, rfm)
+                              .withColumn("use_id", F.coalesce(F.col("use_id"), F.lit(""))), ["send_id", "use_id"]),
         "promo_rfm_quantile": (rfm, ["consumer_id"]),
     }
 
