@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quaystone.functions.columns import fraction, score_at_least, score_at_most
 from quaystone.plans.promo.base import PromoTables, clean_agents, read_promo, tier_of
-from quaystone.plans.promo.measures import funnel, mean_promo, zero, zero_amount
+from quaystone.plans.promo.measures import funnel, mean_promo, tier_funnel, zero, zero_amount
 from quaystone.sources import storage
 
 # Fixed RFM cut points: (bound, score) pairs, first match wins.
@@ -146,15 +146,9 @@ def promo_rfm_fixed(sends: DataFrame, uses: DataFrame) -> DataFrame:
     return scored.withColumn("RFM_total", total).withColumn("user_level", tier_of("RFM_total"))
 
 
-def _tiered_sends(sends: DataFrame, rfm: DataFrame) -> DataFrame:
-    return sends.join(rfm.select("consumer_id", "user_level"), "consumer_id", "left")
-
-
 def promo_overview_by_tier(sends: DataFrame, uses: DataFrame, rfm: DataFrame) -> DataFrame:
     """The overview measures per consumer tier; a use takes its send's tier."""
-    ts = _tiered_sends(sends, rfm)
-    m = funnel(ts.select("user_level", "actual_promo_amount"),
-               _uses_of_sends(uses, ts, ["user_level"]), ["user_level"]).where(F.col("send_count") > 0)
+    m = tier_funnel(sends, uses, rfm, []).where(F.col("send_count") > 0)
     return m.select(
         "user_level",
         F.lit("all").alias("period_type"),
@@ -169,10 +163,7 @@ def promo_overview_by_tier(sends: DataFrame, uses: DataFrame, rfm: DataFrame) ->
 
 def promo_activity_by_tier(activity: DataFrame, sends: DataFrame, uses: DataFrame, rfm: DataFrame) -> DataFrame:
     """Activity measures per activity and tier; an activity without sends keeps one NULL-tier row."""
-    ts = _tiered_sends(sends, rfm)
-    m = funnel(ts.select("activity_id", "user_level", "actual_promo_amount"),
-               _uses_of_sends(uses, ts, ["activity_id", "user_level"]), ["activity_id", "user_level"]
-               ).where(F.col("send_count") > 0)
+    m = tier_funnel(sends, uses, rfm, ["activity_id"]).where(F.col("send_count") > 0)
     base = activity.select("activity_id", "activity_name", "promo_type", "custom_promo_max")
     return base.join(m, "activity_id", "left").select(
         "activity_id", "user_level", "activity_name", "promo_type", "custom_promo_max",
@@ -186,10 +177,7 @@ def promo_activity_by_tier(activity: DataFrame, sends: DataFrame, uses: DataFram
 
 def promo_agent_by_tier(agent: DataFrame, sends: DataFrame, uses: DataFrame, rfm: DataFrame) -> DataFrame:
     """Agent measures per agent and tier; an agent without sends keeps one NULL-tier row."""
-    ts = _tiered_sends(sends, rfm)
-    m = funnel(ts.select("customer_service_id", "user_level", "actual_promo_amount"),
-               _uses_of_sends(uses, ts, ["customer_service_id", "user_level"]),
-               ["customer_service_id", "user_level"]).where(F.col("send_count") > 0)
+    m = tier_funnel(sends, uses, rfm, ["customer_service_id"]).where(F.col("send_count") > 0)
     return clean_agents(agent).join(m, "customer_service_id", "left").select(
         "customer_service_id", "user_level", "cs_name", "shop_id",
         zero("send_count").cast("long").alias("send_count"),

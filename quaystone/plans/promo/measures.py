@@ -74,3 +74,28 @@ def zero_amount(c: str) -> Column:
 
 def mean_promo() -> Column:
     return F.try_divide(F.col("promo_amount").cast("double"), F.col("promo_amount_n").cast("double"))
+
+
+def tier_funnel(sends: DataFrame, uses: DataFrame, tiers: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The funnel per key and consumer tier; a use takes its send's tier, uses of unknown sends drop out.
+
+    Measures are first reduced per (key, consumer) and only then joined to the
+    one-row-per-consumer tiers, so a consumer holding a large share of sends
+    brings one row per key to that join instead of all its sends.
+    """
+    keys = list(keys)
+    send_cols = sorted({"send_id", "consumer_id", *keys})
+    u = uses.join(sends.select(*send_cols), "send_id", "inner")
+    per_consumer = funnel(sends.select(*keys, "consumer_id", "actual_promo_amount"),
+                          u.select(*keys, "consumer_id", "pay_amount",
+                                   *(["is_valid_use"] if "is_valid_use" in u.columns else [])),
+                          [*keys, "consumer_id"])
+    tiered = per_consumer.join(tiers.select("consumer_id", "user_level"), "consumer_id", "left")
+    return tiered.groupBy(*keys, "user_level").agg(
+        F.sum("send_count").cast("long").alias("send_count"),
+        F.sum("promo_amount").alias("promo_amount"),
+        F.sum("promo_amount_n").cast("long").alias("promo_amount_n"),
+        F.sum("use_count").cast("long").alias("use_count"),
+        F.sum("pay_amount").cast("decimal(20,2)").alias("pay_amount"),
+        F.sum("valid_use_count").cast("long").alias("valid_use_count"),
+    )

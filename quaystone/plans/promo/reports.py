@@ -13,7 +13,7 @@ from quaystone.functions.columns import round_rate_percent
 from quaystone.plans.promo.base import PromoTables, clean_agents, read_promo, tier_of, uses_with_sends
 from quaystone.plans.promo.dashboard import NO_PAYMENT_RECENCY, consumer_activity
 from quaystone.plans.promo.layers import promo_dim_shop, promo_fact_activity
-from quaystone.plans.promo.measures import funnel, mean_promo, zero, zero_amount
+from quaystone.plans.promo.measures import funnel, tier_funnel, zero, zero_amount
 
 AS_OF_DATE = dt.date(2025, 3, 31)
 AS_OF_TIME = dt.datetime(2025, 4, 1, 0, 0, 0)
@@ -216,11 +216,8 @@ def promo_period_overview(sends: DataFrame, uses: DataFrame, agent: DataFrame, r
             F.sum("send_count").alias("send_count"), F.sum("use_count").alias("use_count"),
             F.sum("valid_use_count").alias("valid_use_count")).select(
             F.lit(OVERALL_LEVEL).alias("user_level"), F.lit(n).alias("period"), "*"))
-    tiers = rfm.select("consumer_id", "user_level")
-    ts = sends.join(tiers, "consumer_id", "inner")
-    tu = u.join(tiers, "consumer_id", "inner")
-    by_tier = funnel(ts.select("user_level", "actual_promo_amount"),
-                     tu.select("user_level", "pay_amount", "is_valid_use"), ["user_level"]).select(
+    by_tier = tier_funnel(sends, u.drop("consumer_id"), rfm.select("consumer_id", "user_level"), []).where(
+        F.col("user_level").isNotNull()).select(
         "user_level", F.lit(0).alias("period"), "send_count", "use_count", "valid_use_count")
     out = overall[0]
     for o in overall[1:] + [by_tier]:
