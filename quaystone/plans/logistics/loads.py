@@ -11,7 +11,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaystone.operators.changes import keyed
 from quaystone.plans.logistics import summaries as S
 from quaystone.plans.logistics.base import LogisticsTables, district_lookup, read_logistics
 from quaystone.plans.logistics.facts import logistics_waybill_history, milestone_fact
@@ -25,15 +24,15 @@ def merge_history_day(changes: DataFrame, day: str, previous: DataFrame | None)
 
     Every waybill with a row landing that day is rebuilt from all its rows
     landed so far, so late and replayed rows land exactly where a full
-    rebuild would put them.
+    rebuild would put them.  Replays are removed once, inside the rebuild.
     """
-    touched = keyed(changes.where(F.col("dt") == day)).select(F.col("key").alias("id")).distinct()
-    so_far = keyed(changes.where(F.col("dt") <= day)).join(
-        touched.withColumnRenamed("id", "key"), "key", "left_semi").drop("key")
+    key = F.coalesce(F.col("after.id"), F.col("before.id"))
+    touched = changes.where(F.col("dt") == day).select(key.alias("_touched")).distinct()
+    so_far = changes.where(F.col("dt") <= day).join(touched, key == F.col("_touched"), "left_semi")
     rebuilt = logistics_waybill_history(so_far)
     if previous is None:
         return rebuilt
-    return previous.join(touched, "id", "left_anti").unionByName(rebuilt)
+    return previous.join(touched, F.col("id") == F.col("_touched"), "left_anti").unionByName(rebuilt)
 
 
 def _done_days(spark: SparkSession, out: str) -> list[str]:
