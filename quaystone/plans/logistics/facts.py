@@ -154,3 +154,18 @@ def run_logistics_waybill_history(spark: SparkSession, base: str) -> DataFrame:
 def run_logistics_order_process(spark: SparkSession, base: str) -> DataFrame:
     t = read_logistics(spark, base)
     return logistics_order_process(t.waybill_changes, t.cargo_changes)
+
+
+def logistics_status_daily(waybill_changes: DataFrame) -> DataFrame:
+    """Status funnel per day: how many waybills first reached each status on each date.
+
+    Dated by the reaching change's time (create time for placing, update time
+    otherwise), from the status transitions; one row per date and status.
+    """
+    t = logistics_status_transitions(waybill_changes)
+    return t.groupBy(date_part("reached_time").alias("dt"), "status").agg(
+        F.count(F.lit(1)).cast("long").alias("waybill_count"))
+
+
+def run_logistics_status_daily(spark: SparkSession, base: str) -> DataFrame:
+    return logistics_status_daily(read_logistics(spark, base).waybill_changes)
