@@ -8,6 +8,7 @@ results are exact and repeatable.
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -131,3 +132,8 @@ def shift_hours(ts: str | Column, hours: str | Column | int) -> Column:
     """Adds a (possibly column-valued) number of hours to a timestamp."""
     h = F.lit(hours) if isinstance(hours, int) else col_of(hours)
     return F.timestamp_add("HOUR", h.cast("long"), col_of(ts))
+
+
+def wall_clock_literal(value: datetime.datetime) -> Column:
+    """A ``timestamp_ntz`` literal built from text, so neither the process nor the session zone moves it."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")

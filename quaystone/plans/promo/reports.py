@@ -9,7 +9,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quaystone.functions.columns import round_rate_percent
+from quaystone.functions.columns import round_rate_percent, wall_clock_literal
 from quaystone.plans.promo.base import PromoTables, clean_agents, read_promo, tier_of, uses_with_sends
 from quaystone.plans.promo.dashboard import NO_PAYMENT_RECENCY, consumer_activity
 from quaystone.plans.promo.layers import promo_dim_shop, promo_fact_activity
@@ -137,7 +137,7 @@ def promo_product_summary(sends: DataFrame, uses: DataFrame, product: DataFrame)
 
 def _rfm_measures(sends: DataFrame, uses: DataFrame, as_of: dt.datetime) -> DataFrame:
     per = consumer_activity(sends, uses)
-    seconds = F.timestamp_diff("SECOND", F.col("last_pay_ts"), F.lit(as_of).cast("timestamp_ntz"))
+    seconds = F.timestamp_diff("SECOND", F.col("last_pay_ts"), wall_clock_literal(as_of))
     r = F.when(F.col("last_pay_ts").isNull(), F.lit(NO_PAYMENT_RECENCY)).otherwise(
         F.floor(seconds / F.lit(SECONDS_PER_DAY)))
     return per.select("consumer_id", r.cast("int").alias("R"), F.col("F").cast("long").alias("F"), "M")
@@ -273,7 +273,7 @@ def promo_send_detail(sends: DataFrame, uses: DataFrame, agent: DataFrame, rfm:
 def promo_daily_redemption(sends: DataFrame, uses: DataFrame, start: dt.datetime = REDEMPTION_START,
                            end: dt.datetime = REDEMPTION_END) -> DataFrame:
     """Send-date cohorts with send time in [start, end]: sends, their uses and the valid-use rate."""
-    cohort = sends.where(F.col("send_ts").between(F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")))
+    cohort = sends.where(F.col("send_ts").between(wall_clock_literal(start), wall_clock_literal(end)))
     cohort_u = uses_with_sends(uses, cohort, [], how="inner").withColumn("stat_date", F.to_date("send_ts"))
     m = funnel(cohort.select(F.to_date("send_ts").alias("stat_date"), "actual_promo_amount"),
                cohort_u.select("stat_date", "pay_amount", "is_valid_use"), ["stat_date"])

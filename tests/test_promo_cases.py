@@ -81,3 +81,22 @@ def test_fixed_rfm_scores_and_tiers(spark):
     assert rfm["U1"].user_level == "一般用户"
     # U2: S2 is used once without an amount; S3 has a junk send time, so only one joined row has a send time.
     assert (rfm["U2"].F, rfm["U2"].M) == (1, Decimal("1.00"))
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, small_dir):
+    from quaystone.plans.promo.base import read_promo
+
+    t = read_promo(spark, small_dir)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+
+    def run():
+        return sorted((tuple(r) for r in layers.promo_fact_send(t.sends, t.agent, t.product).collect()), key=repr), \
+            sorted((tuple(r) for r in reports.promo_rfm_quantile(t.sends, t.uses).collect()), key=repr)
+
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        in_utc = run()
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        assert run() == in_utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
