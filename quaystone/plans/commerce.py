@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quaystone.functions.columns import epoch_millis_to_ntz, parse_wall_clock
+from quaystone.operators.calendar import calendar_days
 from quaystone.sources import storage
 from quaystone.sources.tables import read_table
 
@@ -167,3 +168,31 @@ def run_commerce_user_register(spark: SparkSession, base: str) -> DataFrame:
 
 def run_commerce_traffic_daily_load(spark: SparkSession, base: str) -> DataFrame:
     return load_traffic_days(spark, read_table(spark, base, "app_log"), storage.storage_path(spark, "commerce", "traffic"))
+
+
+def staged_calendar(app_log: DataFrame) -> DataFrame:
+    """The staged calendar: every date from the first to the last landing day of the app log."""
+    return calendar_days(app_log, F.to_date("dt"))
+
+
+def commerce_dim_date(staged: DataFrame) -> DataFrame:
+    """Calendar dimension copied from a staged calendar, with the usual date parts.
+
+    Weeks start on Monday (ISO week numbers); a workday is Monday to Friday.
+    """
+    d = F.col("date")
+    weekday = ((F.dayofweek(d) + F.lit(5)) % F.lit(7) + F.lit(1)).cast("int")
+    return staged.select(
+        F.date_format(d, "yyyy-MM-dd").alias("date_id"),
+        F.weekofyear(d).cast("int").alias("week_id"),
+        weekday.alias("week_day"),
+        F.dayofmonth(d).cast("int").alias("day"),
+        F.month(d).cast("int").alias("month"),
+        F.quarter(d).cast("int").alias("quarter"),
+        F.year(d).cast("int").alias("year"),
+        (weekday <= 5).alias("is_workday"),
+    )
+
+
+def run_commerce_dim_date(spark: SparkSession, base: str) -> DataFrame:
+    return commerce_dim_date(staged_calendar(read_table(spark, base, "app_log")))

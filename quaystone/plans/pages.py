@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quaystone.functions.columns import round_half_up_ratio, round_rate_percent
+from quaystone.operators.calendar import calendar_days
 from quaystone.sources import storage
 from quaystone.sources.tables import read_table
 
@@ -229,3 +230,26 @@ def refresh_page_board(spark: SparkSession, page_log: DataFrame, page_info: Data
 def run_page_board_refresh(spark: SparkSession, base: str) -> DataFrame:
     log, info = _inputs(spark, base)
     return refresh_page_board(spark, log, info, storage.storage_path(spark, "pages"))
+
+
+# Days of the month that carry a promotion.
+PROMOTION_DAYS = (5, 15, 25)
+
+
+def page_dim_calendar(days: DataFrame, promotion_days: tuple[int, ...] = PROMOTION_DAYS) -> DataFrame:
+    """Calendar for page reports: week of month, weekend flag and promotion-day flag per date.
+
+    The weekend flag is derived from the date (Saturday and Sunday).
+    """
+    d = F.col("date")
+    return days.select(
+        d.alias("date_id"),
+        F.ceil(F.dayofmonth(d) / F.lit(7)).cast("int").alias("week_of_month"),
+        F.dayofweek(d).isin(1, 7).alias("is_weekend"),
+        F.dayofmonth(d).isin(*promotion_days).alias("is_promotion_day"),
+    )
+
+
+def run_page_dim_calendar(spark: SparkSession, base: str) -> DataFrame:
+    """The page calendar over every date from the first to the last page-log day."""
+    return page_dim_calendar(calendar_days(read_table(spark, base, "page_log"), F.to_date("log_time")))
