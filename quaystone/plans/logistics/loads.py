@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaystone.plans.logistics import summaries as S
-from quaystone.plans.logistics.base import LogisticsTables, district_lookup, read_logistics
+from quaystone.plans.logistics.base import WAYBILL_COLUMNS, LogisticsTables, district_lookup, read_logistics
 from quaystone.plans.logistics.facts import logistics_waybill_history, milestone_fact
 from quaystone.plans.serving import publish_all
 from quaystone.sources import storage
@@ -68,7 +68,8 @@ def merge_history_daily(spark: SparkSession, changes: DataFrame, out: str, rerun
 
 def run_logistics_history_daily_merge(spark: SparkSession, base: str) -> DataFrame:
     t = read_logistics(spark, base)
-    out = storage.source_scoped_path(spark, table_path(base, "waybill_changes"), "logistics", "history_merge")
+    out = storage.source_scoped_path(spark, table_path(base, "waybill_changes"), "logistics", "history_merge",
+                                     shape=",".join([*WAYBILL_COLUMNS, "start_date", "end_date"]))
     return merge_history_daily(spark, t.waybill_changes, out)
 
 

@@ -28,14 +28,15 @@ def storage_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(shared_root(spark), "quaystone", *parts)
 
 
-def source_scoped_path(spark: SparkSession, source: str, *parts: str) -> str:
-    """A storage folder private to one input location.
+def source_scoped_path(spark: SparkSession, source: str, *parts: str, shape: str = "") -> str:
+    """A storage folder private to one input location and one output shape.
 
     Jobs that keep progress (streams, incremental merges) must not mix the
-    progress of two different inputs, so their folder carries a digest of
-    the input's path.
+    progress of two different inputs, nor resume into output of another
+    layout, so their folder carries a digest of the input's path and of
+    ``shape`` (for example the output schema as JSON).
     """
-    digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
+    digest = hashlib.sha1(f"{source}|{shape}".encode("utf-8")).hexdigest()[:16]
     return storage_path(spark, *parts, digest)
 
 

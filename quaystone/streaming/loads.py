@@ -72,10 +72,12 @@ def stream_waybill_state(spark: SparkSession, changes: DataFrame, out: str) -> D
 
 
 def run_commerce_page_sessions_stream(spark: SparkSession, base: str) -> DataFrame:
-    out = storage.source_scoped_path(spark, table_path(base, "app_log"), "streams", "page_view")
+    out = storage.source_scoped_path(spark, table_path(base, "app_log"), "streams", "page_view",
+                                     shape=page_view_schema().json())
     return stream_page_views(spark, read_stream(spark, base, "app_log"), out)
 
 
 def run_logistics_waybill_state_stream(spark: SparkSession, base: str) -> DataFrame:
-    out = storage.source_scoped_path(spark, table_path(base, "waybill_changes"), "streams", "waybill_state")
+    out = storage.source_scoped_path(spark, table_path(base, "waybill_changes"), "streams", "waybill_state",
+                                     shape=",".join(WAYBILL_COLUMNS))
     return stream_waybill_state(spark, read_stream(spark, base, "waybill_changes"), out)
