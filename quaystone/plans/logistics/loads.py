@@ -19,51 +19,57 @@ from quaystone.sources import storage
 from quaystone.sources.tables import table_path
 
 
-def merge_history_day(changes: DataFrame, day: str, previous: DataFrame | None) -> DataFrame:
-    """The history after landing day ``day``: untouched waybills kept, touched ones rebuilt.
+def merge_history_day(changes: DataFrame, day: str) -> DataFrame:
+    """The history delta of landing day ``day``: each touched waybill rebuilt, plus one marker row each.
 
-    Every waybill with a row landing that day is rebuilt from all its rows
-    landed so far, so late and replayed rows land exactly where a full
-    rebuild would put them.  Replays are removed once, inside the rebuild.
+    A waybill with a row landing that day is rebuilt from all its rows landed
+    so far, so late and replayed rows land exactly where a full rebuild would
+    put them.  The marker row (only ``id`` set, NULL ``start_date``) records
+    the touch even when the rebuild leaves no version.
     """
     key = F.coalesce(F.col("after.id"), F.col("before.id"))
-    touched = changes.where(F.col("dt") == day).select(key.alias("_touched")).distinct()
-    so_far = changes.where(F.col("dt") <= day).join(touched, key == F.col("_touched"), "left_semi")
-    rebuilt = logistics_waybill_history(so_far)
-    if previous is None:
-        return rebuilt
-    return previous.join(touched, F.col("id") == F.col("_touched"), "left_anti").unionByName(rebuilt)
+    touched = changes.where(F.col("dt") == day).select(key.alias("id")).distinct()
+    so_far = changes.where(F.col("dt") <= day).join(touched.withColumnRenamed("id", "_touched"),
+                                                     key == F.col("_touched"), "left_semi")
+    return logistics_waybill_history(so_far).unionByName(touched, allowMissingColumns=True)
 
 
-def _done_days(spark: SparkSession, out: str) -> list[str]:
+def history_from_deltas(deltas: DataFrame) -> DataFrame:
+    """The history as of the newest stored day: each waybill's versions from the latest day that touched it."""
+    latest = deltas.where(F.col("start_date").isNull()).groupBy("id").agg(F.max("merged_day").alias("merged_day"))
+    current = deltas.where(F.col("start_date").isNotNull()).join(latest, ["id", "merged_day"], "left_semi")
+    return current.select(*WAYBILL_COLUMNS, "start_date", "end_date")
+
+
+def _stored_deltas(spark: SparkSession, out: str) -> DataFrame | None:
     try:
-        return sorted(r.day for r in spark.read.parquet(f"{out}/progress").select("day").distinct().collect())
-    except Exception:  # no progress stored yet
-        return []
+        return spark.read.parquet(f"{out}/deltas").withColumn("merged_day", F.col("merged_day").cast("string"))
+    except Exception:  # nothing stored yet
+        return None
 
 
 def merge_history_daily(spark: SparkSession, changes: DataFrame, out: str, rerun: list[str] | None = None) -> DataFrame:
     """Merges landing days in ascending order into the stored history; returns the final history.
 
-    After each day the history is stored as its own snapshot and the day is
-    recorded as done, so a restart continues after the last recorded day and
-    a finished run does nothing.  Days in ``rerun`` are merged again from the
-    snapshot of the day before; the result is the same.  Only the landing
-    calendar (one value per day) comes to the driver.
+    The history is stored as one delta per landing day
+    (``<out>/deltas/merged_day=<day>``) holding the rebuilt versions of the
+    waybills that day touched, so a day costs what it touched rather than the
+    size of the history; the history after any day is the newest delta of
+    each waybill up to that day.  A committed day folder records that the day
+    is done: a restart continues after the stored days and a finished run
+    does nothing.  Days in ``rerun`` are merged again with the same result.
+    Only the landing calendar and the list of stored days reach the driver.
     """
     days = sorted(r.dt for r in changes.select("dt").distinct().collect())
-    done = set(_done_days(spark, out)) - set(rerun or [])
-    previous_day = None
+    stored = _stored_deltas(spark, out)
+    done = set() if stored is None else {r.merged_day for r in stored.select("merged_day").distinct().collect()}
     for day in days:
-        if day not in done:
-            previous = spark.read.parquet(f"{out}/history/day={previous_day}") if previous_day else None
-            merged = merge_history_day(changes, day, previous)
-            merged.write.mode("overwrite").parquet(f"{out}/history/day={day}")
-            spark.range(1).select(F.lit(day).alias("day")).write.mode("overwrite").parquet(f"{out}/progress/{day}")
-        previous_day = day
-    if previous_day is None:
+        if day not in done or day in (rerun or []):
+            merge_history_day(changes, day).write.mode("overwrite").parquet(f"{out}/deltas/merged_day={day}")
+    stored = _stored_deltas(spark, out)
+    if stored is None:
         return logistics_waybill_history(changes.limit(0))
-    return spark.read.parquet(f"{out}/history/day={previous_day}")
+    return history_from_deltas(stored)
 
 
 def run_logistics_history_daily_merge(spark: SparkSession, base: str) -> DataFrame:
