@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quaystone.functions.columns import round_rate_percent, wall_clock_literal
+from quaystone.operators.quantiles import exact_percentiles_by_group
 from quaystone.plans.promo.base import PromoTables, clean_agents, read_promo, tier_of, uses_with_sends
 from quaystone.plans.promo.dashboard import NO_PAYMENT_RECENCY, consumer_activity
 from quaystone.plans.promo.layers import promo_dim_shop, promo_fact_activity
@@ -164,15 +165,15 @@ def promo_rfm_quantile(sends: DataFrame, uses: DataFrame, as_of: dt.datetime = A
     """RFM with quintile scores: edges are the exact 20/40/60/80th percentiles (linear interpolation).
 
     R counts whole 24-hour periods from the last payment to ``as_of``.  The
-    exact percentile keeps one count per distinct value in its aggregation
-    buffer; for very many consumers use ``promo_rfm_quantile_approx``.
+    edges come from ``exact_percentiles``, which ranks the distinct values in
+    buckets instead of one aggregation buffer, so no task holds every value.
     """
     m = _rfm_measures(sends, uses, as_of)
-    edges = m.agg(
-        F.percentile(F.col("R").cast("double"), QUINTILE_EDGES).alias("_re"),
-        F.percentile(F.col("F").cast("double"), QUINTILE_EDGES).alias("_fe"),
-        F.percentile(F.col("M").cast("double"), QUINTILE_EDGES).alias("_me"),
-    )
+    long = m.select(F.explode(F.array(*[F.struct(F.lit(c).alias("g"), F.col(c).cast("double").alias("v"))
+                                        for c in ("R", "F", "M")])).alias("x")).select("x.*")
+    per = exact_percentiles_by_group(long, QUINTILE_EDGES)
+    edges = per.agg(*[F.max(F.when(F.col("g") == c, F.col("edges"))).alias(a)
+                      for c, a in (("R", "_re"), ("F", "_fe"), ("M", "_me"))])
     return _rfm_from_edges(m, edges)
 
 

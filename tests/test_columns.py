@@ -43,3 +43,15 @@ def test_epoch_millis_is_zone_free(spark):
     df = spark.createDataFrame([(0,), (1740343095158,)], "ms long")
     out = [r[0] for r in df.select(C.epoch_millis_to_ntz("ms")).collect()]
     assert out == [dt.datetime(1970, 1, 1), dt.datetime(2025, 2, 23, 20, 38, 15, 158000)]
+
+
+def test_exact_percentiles_equal_sparks_percentile(spark):
+    from quaystone.operators.quantiles import exact_percentiles
+
+    # Many ties, one heavy value, and a NULL.
+    rows = [(float(v),) for v in [5] * 40 + list(range(100)) + [3.25, 7.5, 7.5]] + [(None,)]
+    df = spark.createDataFrame(rows, "x double")
+    fr = [0.0, 0.2, 0.4, 0.5, 0.6, 0.8, 1.0]
+    want = df.agg(F.percentile("x", fr)).first()[0]
+    got = exact_percentiles(df, "x", fr, "e", buckets=7).first().e
+    assert [round(a, 9) for a in got] == [round(b, 9) for b in want]
