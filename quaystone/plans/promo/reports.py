@@ -425,10 +425,9 @@ def run_promo_usage_tiers(spark: SparkSession, base: str) -> DataFrame:
     return promo_usage_tiers(t.sends, t.uses)
 
 
-def report_tables(t: PromoTables) -> dict[str, tuple[DataFrame, list[str]]]:
-    """The serving reports with their keys."""
+def report_tables(t: PromoTables, rfm: DataFrame) -> dict[str, tuple[DataFrame, list[str]]]:
+    """The serving reports built on the quintile tiers, with their keys."""
     sends, uses = t.sends, t.uses
-    rfm = promo_rfm_quantile(sends, uses)
     return {
         "promo_period_overview": (promo_period_overview(sends, uses, t.agent, rfm), ["user_level", "period"]),
         "promo_activity_rank": (_activity_rank(t), ["activity_id"]),
@@ -436,12 +435,15 @@ def report_tables(t: PromoTables) -> dict[str, tuple[DataFrame, list[str]]]:
         # A serving key is never NULL: an unused send carries an empty use id in the serving copy.
         "promo_send_detail": (promo_send_detail(sends, uses, t.agent, rfm)
                               .withColumn("use_id", F.coalesce(F.col("use_id"), F.lit(""))), ["send_id", "use_id"]),
-        "promo_rfm_quantile": (rfm, ["consumer_id"]),
     }
 
 
 def run_promo_report_export(spark: SparkSession, base: str) -> DataFrame:
+    """Publishes the quintile tiers first, then the reports built on the stored tiers."""
     from quaystone.plans import serving
 
     t = read_promo(spark, base)
-    return serving.publish_all(spark, report_tables(t), "promo")
+    tiers = serving.publish_all(spark, {"promo_rfm_quantile": (promo_rfm_quantile(t.sends, t.uses), ["consumer_id"])},
+                                "promo")
+    rfm = serving.stored(spark, "promo", "promo_rfm_quantile")
+    return serving.publish_all(spark, report_tables(t, rfm), "promo").unionByName(tiers)

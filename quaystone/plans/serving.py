@@ -60,14 +60,19 @@ def publish(spark: SparkSession, df: DataFrame, domain: str, name: str, key: Seq
     return spark.read.parquet(path)
 
 
+def stored(spark: SparkSession, domain: str, name: str) -> DataFrame:
+    """The stored copy of a published serving table."""
+    return spark.read.parquet(storage.storage_path(spark, "serving", domain, name))
+
+
 def publish_all(spark: SparkSession, reports: dict[str, tuple[DataFrame, list[str]]], domain: str,
                 partition_by: dict[str, list[str]] | None = None) -> DataFrame:
     """Publishes each report and returns ``(table_name, row_count, key_ok)`` per report."""
     rows = []
     for name, (df, key) in reports.items():
         parts = (partition_by or {}).get(name)
-        stored = publish(spark, df, domain, name, key, parts)
-        check = unique_key_check(stored, key)
+        copy = publish(spark, df, domain, name, key, parts)
+        check = unique_key_check(copy, key)
         rows.append(check.select(F.lit(name).alias("table_name"), F.col("rows").alias("row_count"),
                                  F.col("passed").alias("key_ok")))
     out = rows[0]
