@@ -84,9 +84,9 @@ def daily_load(spark: SparkSession, t: LogisticsTables, out: str, as_of: dt.date
 
     Facts are rebuilt from every change landed up to ``as_of`` and stored;
     the summaries read the stored facts, the reports the stored summaries.
-    The to-date dispatch row is the previous day's stored row plus the day's
-    1-day row when the previous day was loaded, else the full sum.  Returns
-    the serving export status.
+    The to-date dispatch row is summed from the stored 1-day table, which
+    already holds late rows under their own dates.  Returns the serving
+    export status.
     """
     day = as_of.isoformat()
     landed_w = t.waybill_changes.where(F.col("dt") <= day)
@@ -113,14 +113,10 @@ def daily_load(spark: SparkSession, t: LogisticsTables, out: str, as_of: dt.date
     }
     for name, df in n_day.items():
         storage.replace_table(df, f"{out}/dws/{name}/dt={day}")
-    previous_day = (as_of - dt.timedelta(days=1)).isoformat()
-    try:
-        previous_td = spark.read.parquet(f"{out}/dws/dispatch_td/dt={previous_day}")
-        previous_td.schema
-        today = d1["dispatch_1d"].where(F.col("dt") == day)
-        dispatch_td = S.advance_to_date(previous_td, today)
-    except Exception:  # the previous day was never loaded: sum every day instead
-        dispatch_td = S.logistics_dispatch_td(d1["dispatch_1d"], as_of)
+    # Late rows can change the 1-day rows of earlier dates, so the previous
+    # day's to-date row plus today's 1-day row would miss them; the to-date
+    # row is summed from the day's stored 1-day table instead.
+    dispatch_td = S.logistics_dispatch_td(d1["dispatch_1d"], as_of)
     storage.replace_table(dispatch_td, f"{out}/dws/dispatch_td/dt={day}")
     transferred_td = S.logistics_transferred_td(fact["transferred"], as_of)
     storage.replace_table(transferred_td, f"{out}/dws/transferred_td/dt={day}")

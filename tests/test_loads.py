@@ -91,3 +91,33 @@ def test_landed_text_round_trips(spark, small_dir):
     files.write_text_csv(layers.land_raw(t.send), out + "/send")
     back = files.read_text_csv(spark, out + "/send", t.send.columns)
     assert _rows(back) == _rows(layers.land_raw(t.send))
+
+
+def test_daily_chain_carries_to_date_and_reruns_replace(spark, small_dir):
+    import datetime as dt
+
+    from quaystone.plans.logistics.summaries import logistics_dispatch_td as full_td
+
+    t = read_logistics(spark, small_dir)
+    out = _fresh()
+    first = _rows(loads.daily_load(spark, t, out, dt.date(2025, 3, 30)))
+    second = _rows(loads.daily_load(spark, t, out, dt.date(2025, 3, 31)))
+    assert [r[0] for r in first] == [r[0] for r in second]
+    assert all(r[2] for r in second)
+    carried = _rows(spark.read.parquet(f"{out}/dws/dispatch_td/dt=2025-03-31"))
+    landed = t.waybill_changes.where(F.col("dt") <= "2025-03-31")
+    cargo = t.cargo_changes.where(F.col("dt") <= "2025-03-31")
+    expected = _rows(full_td(logistics_dispatch_1d(milestone_fact(landed, cargo, "dispatched")), dt.date(2025, 3, 31)))
+    assert carried == expected
+    assert _rows(loads.daily_load(spark, t, out, dt.date(2025, 3, 31))) == second
+
+
+def test_layered_promo_load_counts_match_the_inputs(spark, small_dir):
+    t = read_promo(spark, small_dir)
+    counts = {r.table_name: r.row_count for r in layers.layered_load(spark, t, _fresh()).collect()}
+    assert counts["ods_promo_send"] == t.send.count()
+    assert counts["ods_promo_use"] == t.use.count()
+    assert counts["dwd_send"] == t.sends.count()
+    assert counts["dwd_use"] == t.uses.count()
+    assert counts["dim_activity_type"] == 4
+    assert len(counts) == 12
