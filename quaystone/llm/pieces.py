@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,7 +27,7 @@ from quaystone.llm.words import text_pieces
 from quaystone.sources.tables import read_table
 
 SPACE = "▁"
-CACHED_WORDS = 200_000
+CACHED_WORDS = 600_000
 _WORD = re.compile(" *[^ ]+| +$")
 
 
@@ -58,11 +59,9 @@ class PieceEncoder:
 
     def _learn(self, words: set[str]) -> None:
         new = list(words)
-        spaces = [w for w in new if not w]
-        for word, ids in zip(new, self.model.encode(new)):
-            self.known[word] = np.array(ids, np.int32).tobytes()
-        for word in spaces:
-            self.known[word] = np.array([self.model.piece_to_id(SPACE)], np.int32).tobytes()
+        for word, ids in zip(new, self.model.encode(new, num_threads=1)):
+            self.known[word] = array("i", ids).tobytes()
+        self.known[""] = array("i", [self.model.piece_to_id(SPACE)]).tobytes()
 
     def _whole(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         found = self.model.encode(text, out_type="immutable_proto").pieces
