@@ -77,34 +77,37 @@ def remove_repeated_lines(documents: DataFrame, window: int = 3, wrap_words: int
     later = (windows.join(repeated.select("window_hash", "kept"), "window_hash")
              .where(F.struct("doc_id", "line") > F.col("kept")))
     marked = later.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line").alias("_lines"))
-    rows = documents.select(F.col("doc_id").cast("long").alias("_key"), F.struct("*").alias("_row")).join(
+    carried = F.struct(*[c for c in documents.columns if c != "text"])
+    rows = documents.select(F.col("doc_id").cast("long").alias("_key"), carried.alias("_row"), "text").join(
         marked, F.col("_key") == F.col("_id"), "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, removed = batch.column("text").to_pylist(), np.zeros(batch.num_rows, np.int32)
-            for i, marks in enumerate(batch.column("lines").to_pylist()):
-                if marks:
-                    block, _, starts, _, _ = line_starts(pa.array([texts[i]]), wrap_words)
-                    keep = np.ones(len(starts), bool)
-                    for k in range(window):
-                        keep[np.array(marks) + k] = False
-                    borders = np.append(starts, len(block))
-                    borders[0] = 0
-                    left = b"".join(block[borders[j]:borders[j + 1]].tobytes() for j in np.flatnonzero(keep))
-                    texts[i] = (left if keep[-1] else left.rstrip()).decode()
-                    removed[i] = len(keep) - keep.sum()
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string()), pa.array(removed)],
+            removed, texts = np.zeros(batch.num_rows, np.int32), batch.column("text")
+            marked = np.flatnonzero(batch.column("lines").is_valid().to_numpy(zero_copy_only=False)).tolist()
+            if marked:
+                texts = texts.to_pylist()
+            for i in marked:
+                block, _, starts, _, _ = line_starts(pa.array([texts[i]]), wrap_words)
+                keep = np.ones(len(starts), bool)
+                for k in range(window):
+                    keep[np.array(batch.column("lines")[i].as_py()) + k] = False
+                borders = np.append(starts, len(block))
+                borders[0] = 0
+                left = b"".join(block[borders[j]:borders[j + 1]].tobytes() for j in np.flatnonzero(keep))
+                texts[i] = (left if keep[-1] else left.rstrip()).decode()
+                removed[i] = len(keep) - keep.sum()
+            if marked:
+                texts = pa.array(texts, pa.string())
+            yield pa.RecordBatch.from_arrays([batch.column("row"), texts, pa.array(removed)],
                                              ["row", "text", "lines_removed"])
 
-    row_type = documents.select(F.struct("*").alias("row")).schema["row"].dataType.simpleString()
-    changed = rows.where("_lines is not null").select(
-        F.col("_row").alias("row"), F.col("_row.text").alias("text"), F.col("_lines").alias("lines")).mapInArrow(
+    others = [c for c in documents.columns if c != "text"]
+    row_type = documents.select(F.struct(*others).alias("row")).schema["row"].dataType.simpleString()
+    cleaned = rows.select(F.col("_row").alias("row"), "text", F.col("_lines").alias("lines")).mapInArrow(
         cut, f"row {row_type}, text string, lines_removed int")
     columns = [F.col("text") if c == "text" else F.col("row").getField(c).alias(c) for c in documents.columns]
-    same = rows.where("_lines is null").select(
-        *[F.col("_row").getField(c).alias(c) for c in documents.columns], F.lit(0).alias("lines_removed"))
-    return changed.select(*columns, "lines_removed").union(same)
+    return cleaned.select(*columns, "lines_removed")
 
 
 def run_line_removal(spark: SparkSession, base: str) -> DataFrame:
