@@ -64,10 +64,8 @@ class PieceEncoder:
         self.known[""] = array("i", [self.model.piece_to_id(SPACE)]).tobytes()
 
     def _whole(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        found = self.model.encode(text, out_type="immutable_proto").pieces
-        size = np.array([0, *np.cumsum([len(c.encode()) for c in text])], np.int64)
-        return (np.array([p.id for p in found], np.int32), size[[p.begin for p in found]].astype(np.int32),
-                size[[p.end for p in found]].astype(np.int32))
+        found = self.model.encode(text, return_type="proto").pieces
+        return tuple(np.array([getattr(p, field) for p in found], np.int32) for field in ("id", "begin", "end"))
 
     def encode(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For each text: ids, first bytes and end bytes of its pieces, an end id last."""
