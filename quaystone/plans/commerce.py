@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from quaystone.functions.columns import epoch_millis_to_ntz, parse_wall_clock
 from quaystone.operators.calendar import calendar_days
 from quaystone.sources import storage
-from quaystone.sources.tables import read_table
+from quaystone.sources.tables import read_table, table_path
 
 LOCAL_ZONE_HOURS = 8
 
@@ -167,7 +167,8 @@ def run_commerce_user_register(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_commerce_traffic_daily_load(spark: SparkSession, base: str) -> DataFrame:
-    return load_traffic_days(spark, read_table(spark, base, "app_log"), storage.storage_path(spark, "commerce", "traffic"))
+    out = storage.source_scoped_path(spark, table_path(base, "app_log"), "commerce", "traffic")
+    return load_traffic_days(spark, read_table(spark, base, "app_log"), out)
 
 
 def staged_calendar(app_log: DataFrame) -> DataFrame:

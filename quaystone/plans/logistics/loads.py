@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,11 +42,20 @@ def history_from_deltas(deltas: DataFrame) -> DataFrame:
     return current.select(*WAYBILL_COLUMNS, "start_date", "end_date")
 
 
-def _stored_deltas(spark: SparkSession, out: str) -> DataFrame | None:
+def _landed(changes: DataFrame) -> DataFrame:
+    """What has landed on each day: the number of rows and a digest of them."""
+    return changes.groupBy("dt").agg(
+        F.count("*").alias("n"), F.sum(F.xxhash64("op", "after", "before", "ts").cast("decimal(38,0)")).alias("digest"))
+
+
+def _receipts(spark: SparkSession, out: str) -> dict[str, tuple]:
+    """What each merged day held when it was merged; none if nothing is stored yet."""
     try:
-        return spark.read.parquet(f"{out}/deltas").withColumn("merged_day", F.col("merged_day").cast("string"))
-    except Exception:  # nothing stored yet
-        return None
+        return {r.day: (r.n, r.digest) for r in spark.read.parquet(f"{out}/receipts").collect()}
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return {}
 
 
 def merge_history_daily(spark: SparkSession, changes: DataFrame, out: str, rerun: list[str] | None = None) -> DataFrame:
@@ -55,27 +65,30 @@ def merge_history_daily(spark: SparkSession, changes: DataFrame, out: str, rerun
     (``<out>/deltas/merged_day=<day>``) holding the rebuilt versions of the
     waybills that day touched, so a day costs what it touched rather than the
     size of the history; the history after any day is the newest delta of
-    each waybill up to that day.  A committed day folder records that the day
-    is done: a restart continues after the stored days and a finished run
-    does nothing.  Days in ``rerun`` are merged again with the same result.
-    Only the landing calendar and the list of stored days reach the driver.
+    each waybill up to that day.  A receipt of the rows merged is written after
+    a day's delta.  A day without one, and a day on which more rows have landed
+    since, is merged again with all days after it, whose versions may build on
+    the new rows.  A finished run does nothing.  Days in ``rerun`` are merged
+    again with the same result.  Only one receipt per day reaches the driver.
     """
-    days = sorted(r.dt for r in changes.select("dt").distinct().collect())
-    stored = _stored_deltas(spark, out)
-    done = set() if stored is None else {r.merged_day for r in stored.select("merged_day").distinct().collect()}
-    for day in days:
-        if day not in done or day in (rerun or []):
+    landed = {r.dt: (r.n, r.digest) for r in _landed(changes).collect()}
+    if not landed:
+        return logistics_waybill_history(changes)
+    done = _receipts(spark, out)
+    first_open = min((day for day in landed if done.get(day) != landed[day]), default=None)
+    for day in sorted(landed):
+        if first_open is not None and day >= first_open or day in (rerun or []):
             merge_history_day(changes, day).write.mode("overwrite").parquet(f"{out}/deltas/merged_day={day}")
-    stored = _stored_deltas(spark, out)
-    if stored is None:
-        return logistics_waybill_history(changes.limit(0))
-    return history_from_deltas(stored)
+            receipt = spark.createDataFrame([(day, *landed[day])], "day string, n long, digest decimal(38,0)")
+            receipt.write.mode("overwrite").parquet(f"{out}/receipts/merged_day={day}")
+    deltas = spark.read.parquet(f"{out}/deltas").withColumn("merged_day", F.col("merged_day").cast("string"))
+    return history_from_deltas(deltas)
 
 
 def run_logistics_history_daily_merge(spark: SparkSession, base: str) -> DataFrame:
     t = read_logistics(spark, base)
     out = storage.source_scoped_path(spark, table_path(base, "waybill_changes"), "logistics", "history_merge",
-                                     shape=",".join([*WAYBILL_COLUMNS, "start_date", "end_date"]))
+                                     shape=",".join([*WAYBILL_COLUMNS, "start_date", "end_date", "receipts"]))
     return merge_history_daily(spark, t.waybill_changes, out)
 
 

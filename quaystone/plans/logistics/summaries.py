@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quaystone.operators.joins import broadcast_small
 from quaystone.plans.logistics.base import date_part, district_lookup, read_logistics
 from quaystone.plans.logistics.facts import milestone_fact
 from quaystone.plans.serving import publish_all, unique_key_check
@@ -29,7 +30,8 @@ def _zero_amount() -> Column:
 
 
 def _with_place(fact: DataFrame, lookup: DataFrame, district_col: str) -> DataFrame:
-    place = lookup.withColumnRenamed("district_id", "_district")
+    """Adds the station, city and province of a district; districts are few, so the fact is not shuffled for them."""
+    place = broadcast_small(lookup.withColumnRenamed("district_id", "_district"))
     return fact.join(place, F.col(district_col).try_cast("long") == F.col("_district"), "left").drop("_district")
 
 

@@ -85,7 +85,7 @@ def page_visit_summary(visit_detail: DataFrame) -> DataFrame:
         "stat_date",
         "pv",
         "uv",
-        round_half_up_ratio("_stay_sum", "_stay_n", 2).cast("decimal(5,2)").alias("avg_stay_duration"),
+        round_half_up_ratio("_stay_sum", "_stay_n", 2).try_cast("decimal(5,2)").alias("avg_stay_duration"),
     )
 
 

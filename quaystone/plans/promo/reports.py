@@ -31,7 +31,8 @@ SECONDS_PER_DAY = 86400
 
 
 def _rate(num: str, den: str, scale: str, on_zero=None):
-    return round_rate_percent(num, den, on_zero).cast(scale)
+    """The rate in percent; NULL where it is too large for ``scale``, so that one row cannot stop a report."""
+    return round_rate_percent(num, den, on_zero).try_cast(scale)
 
 
 def _zero_rate(num: str, den: str, scale: str = "decimal(5,2)"):
@@ -259,9 +260,12 @@ def promo_agent_report(agent_periods: DataFrame, sends: DataFrame, agent: DataFr
 def promo_send_detail(sends: DataFrame, uses: DataFrame, agent: DataFrame, rfm: DataFrame) -> DataFrame:
     """One row per send and each of its uses (or alone), with agent name, tier and redemption label."""
     names = clean_agents(agent).select("customer_service_id", "cs_name")
+    # Spark splits the partitions of consumers with very many sends only if the join shuffles both sides itself;
+    # dealing the tiers by a second column keeps it from reusing the shuffle of their aggregate.
+    tiers = rfm.select("consumer_id", "user_level").repartition("consumer_id", "user_level")
     out = (sends.join(uses.select("send_id", "use_id", "pay_ts", "pay_amount"), "send_id", "left")
            .join(names, "customer_service_id", "left")
-           .join(rfm.select("consumer_id", "user_level"), "consumer_id", "left"))
+           .join(tiers, "consumer_id", "left"))
     return out.select(
         "send_id", "use_id", "consumer_id", "customer_service_id", "cs_name", "activity_id",
         F.col("send_ts").alias("send_time"), "actual_promo_amount",
@@ -334,7 +338,7 @@ def promo_usage_tiers(sends: DataFrame, uses: DataFrame) -> DataFrame:
         _rate("valid_use_count", "send_count", "decimal(7,2)").alias("redemption_rate"),
         F.col("use_count").alias("pay_count"),
     )
-    return out.orderBy(F.array_position(F.array(*[F.lit(t) for t in USAGE_TIER_ORDER]), F.col("user_tier")))
+    return out
 
 
 # ---------------------------------------------------------------------------
@@ -432,9 +436,8 @@ def report_tables(t: PromoTables, rfm: DataFrame) -> dict[str, tuple[DataFrame,
         "promo_period_overview": (promo_period_overview(sends, uses, t.agent, rfm), ["user_level", "period"]),
         "promo_activity_rank": (_activity_rank(t), ["activity_id"]),
         "promo_agent_report": (_agent_report(t), ["customer_service_id"]),
-        # A serving key is never NULL: an unused send carries an empty use id in the serving copy.
-        "promo_send_detail": (promo_send_detail(sends, uses, t.agent, rfm)
-                              .withColumn("use_id", F.coalesce(F.col("use_id"), F.lit(""))), ["send_id", "use_id"]),
+        # An unused send has no use id, so this key holds only once every send has been used.
+        "promo_send_detail": (promo_send_detail(sends, uses, t.agent, rfm), ["send_id", "use_id"]),
     }
 
 

@@ -52,9 +52,11 @@ def publish(spark: SparkSession, df: DataFrame, domain: str, name: str, key: Seq
     path = storage.storage_path(spark, "serving", domain, name)
     table = _table_name(domain, name)
     storage.replace_table(df, path, list(partition_by) if partition_by else None)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{path}'")
+    # The table is external, so dropping it touches no file; a new entry follows the current folder and columns.
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
     if partition_by:
-        spark.sql(f"REFRESH TABLE {table}")
+        spark.catalog.recoverPartitions(table)
     spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('serving.key' = '{','.join(key)}')")
     spark.catalog.refreshTable(table)
     return spark.read.parquet(path)

@@ -39,6 +39,35 @@ def test_daily_history_merge_equals_full_history_and_reruns_change_nothing(spark
     assert _rows(loads.merge_history_daily(spark, changes, restart)) == merged
 
 
+def test_rows_landing_on_a_merged_day_are_merged(spark, small_dir):
+    changes = read_logistics(spark, small_dir).waybill_changes.where(F.col("dt") <= "2025-01-06")
+    out = _fresh()
+    late = (F.col("dt") == "2025-01-03") & (F.xxhash64("ts") % 2 == 0)
+    loads.merge_history_daily(spark, changes.where(~late), out)
+    assert _rows(loads.merge_history_daily(spark, changes, out)) == _rows(logistics_waybill_history(changes))
+
+
+def test_serving_tables_return_their_rows_and_follow_a_new_folder(spark):
+    from quaystone.plans import serving
+
+    report = spark.createDataFrame([("2025-01-01", 1), ("2025-01-02", 2)], "dt string, n long")
+    for rows in (report, report.where("n = 1")):
+        status = serving.publish_all(spark, {"by_day": (rows, ["dt"]), "whole": (rows, ["dt"])}, "case", {"by_day": ["dt"]})
+        assert {r.table_name: r.key_ok for r in status.collect()} == {"by_day": True, "whole": True}
+        assert spark.table("serving_case_whole").count() == rows.count()
+        assert spark.table("serving_case_by_day").count() == 2
+    assert serving.declared_key(spark, "case", "by_day") == ["dt"]
+
+
+def test_traffic_load_keeps_two_inputs_apart(spark, small_dir):
+    full = read_table(spark, small_dir, "app_log")
+    other = _fresh()
+    full.where(F.col("dt") <= "2025-01-05").write.parquet(os.path.join(other, "app_log.parquet"))
+    commerce.run_commerce_traffic_daily_load(spark, small_dir)
+    few = commerce.run_commerce_traffic_daily_load(spark, other)
+    assert few.count() == commerce.run_commerce_page_view(spark, other).count()
+
+
 def test_dispatch_to_date_carried_day_by_day_equals_the_full_sum(spark, small_dir):
     t = read_logistics(spark, small_dir)
     daily = logistics_dispatch_1d(milestone_fact(t.waybill_changes, t.cargo_changes, "dispatched")).cache()
