@@ -44,11 +44,12 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(parts).astype(np.int64), np.concatenate(owners)
 
 
-def ngram_log_ratios(documents: DataFrame, smoothing: float = 100.0) -> tuple[np.ndarray, float]:
+def ngram_log_ratios(documents: DataFrame, deviations: float = 5.0) -> tuple[np.ndarray, float]:
     """For each bucket, log(target share / share in all texts), and its mean over the target texts.
 
     ``documents`` has ``text`` and a boolean ``is_target``; every row is counted.
-    ``smoothing`` is added to the target's count and to the count expected of it, so rare buckets say little.
+    A bucket says nothing (0) while the target's count lies within ``deviations`` standard
+    deviations of the count expected of it, so chance differences of rare words don't add up.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,7 +70,8 @@ def ngram_log_ratios(documents: DataFrame, smoothing: float = 100.0) -> tuple[np
     if not counts[1].sum():
         return np.zeros(BUCKETS), 0.0
     expected = counts[0] * counts[1].sum() / counts[0].sum()
-    ratios = np.log((counts[1] + smoothing) / (expected + smoothing))
+    ratios = np.log((counts[1] + 1) / (expected + 1))
+    ratios[np.abs(counts[1] - expected) < deviations * np.sqrt(expected + 1)] = 0.0
     return ratios, float(ratios @ counts[1] / counts[1].sum())
 
 
@@ -138,9 +140,9 @@ def resample(documents: DataFrame, share: float, seed: int = 0) -> DataFrame:
 
 
 def run_importance_resampling(spark: SparkSession, base: str) -> DataFrame:
-    """Resamples ``documents`` towards those labelled good and not toxic; keeps the share that is labelled good."""
+    """Resamples ``documents`` towards those labelled good and not toxic; keeps the share of labels that say so."""
     labels = read_table(spark, base, "labels").select(
         "doc_id", F.coalesce((F.col("quality") == 1) & (F.col("toxic") == 0), F.lit(False)).alias("is_target"))
-    share = read_table(spark, base, "labels").agg(F.avg((F.col("quality") == 1).cast("double"))).first()[0]
+    share = labels.agg(F.avg(F.col("is_target").cast("double"))).first()[0]
     documents = read_table(spark, base, "documents").select("doc_id", "text").join(labels, "doc_id", "left")
     return resample(documents, 1.0 if share is None else share)
