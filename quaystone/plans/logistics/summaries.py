@@ -104,7 +104,7 @@ def logistics_deliver_nd(deliver_1d: DataFrame, as_of: dt.date = AS_OF) -> DataF
     return sum_horizons(deliver_1d, group, ["order_count"], as_of)
 
 
-def _all_horizons(sums: DataFrame, measures: Sequence[str], horizons: Sequence[int]) -> DataFrame:
+def all_horizons(sums: DataFrame, measures: Sequence[str], horizons: Sequence[int]) -> DataFrame:
     """Exactly one row per horizon, zeros where the window is empty.
 
     The horizon list is exploded from one aggregate row, so no literal table
@@ -115,12 +115,12 @@ def _all_horizons(sums: DataFrame, measures: Sequence[str], horizons: Sequence[i
         F.explode(F.array(*[F.lit(n).cast("tinyint") for n in horizons])).alias("recent_days"))
     out = keys.join(sums, "recent_days", "left")
     return out.select("recent_days", *[
-        F.coalesce(F.col(m), _zero_amount() if "amount" in m else F.lit(0).cast("long")).alias(m) for m in measures])
+        F.coalesce(F.col(m), F.lit(0).cast(sums.schema[m].dataType)).alias(m) for m in measures])
 
 
 def logistics_dispatch_nd(dispatch_1d: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
     sums = sum_horizons(dispatch_1d, [], ["order_count", "order_amount"], as_of)
-    return _all_horizons(sums, ["order_count", "order_amount"], ND_HORIZONS)
+    return all_horizons(sums, ["order_count", "order_amount"], ND_HORIZONS)
 
 
 def logistics_dispatch_td(dispatch_1d: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
@@ -168,7 +168,7 @@ def logistics_handling_stats(receive_1d: DataFrame, dispatch_1d: DataFrame, as_o
                            F.col("order_amount").alias("dispatch_order_amount"))
     measures = ["receive_order_count", "receive_order_amount", "dispatch_order_count", "dispatch_order_amount"]
     sums = sum_horizons(r.unionByName(d), [], measures, as_of, REPORT_HORIZONS)
-    return _all_horizons(sums, measures, REPORT_HORIZONS).select(
+    return all_horizons(sums, measures, REPORT_HORIZONS).select(
         F.lit(as_of.isoformat()).alias("dt"), "recent_days", *measures)
 
 
@@ -178,7 +178,7 @@ def logistics_order_stats(orders: DataFrame, as_of: dt.date = AS_OF) -> DataFram
     rows = horizon_rows(once, date_part("order_time"), as_of, REPORT_HORIZONS)
     sums = rows.groupBy("recent_days").agg(F.count(F.lit(1)).cast("long").alias("order_count"),
                                            F.sum("amount").cast("decimal(16,2)").alias("order_amount"))
-    return _all_horizons(sums, ["order_count", "order_amount"], REPORT_HORIZONS).select(
+    return all_horizons(sums, ["order_count", "order_amount"], REPORT_HORIZONS).select(
         F.lit(as_of.isoformat()).alias("dt"), "recent_days", "order_count", "order_amount")
 
 
@@ -213,6 +213,12 @@ def run_logistics_order_1d(spark: SparkSession, base: str) -> DataFrame:
     return logistics_order_1d(_fact(spark, base, "order"), _lookup(spark, base))
 
 
+def run_placed_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Placed waybills and amount per day, sender station and city, each waybill once whatever its cargo types."""
+    placed = _with_place(_fact(spark, base, "order"), _lookup(spark, base), "sender_district_id")
+    return per_waybill(placed.withColumn("dt", date_part("order_time")), ["dt", "org_id", "org_name", "city_id", "city_name"])
+
+
 def run_logistics_receive_1d(spark: SparkSession, base: str) -> DataFrame:
     return logistics_receive_1d(_fact(spark, base, "received"), _lookup(spark, base))
 

@@ -24,23 +24,26 @@ def scan_fact(changes: DataFrame, scan: str) -> DataFrame:
         "id", "order_id", "org_id", time, employee, date_part(time).alias("dt"))
 
 
-def logistics_sort_1d(sorts: DataFrame, organ: DataFrame, region_info: DataFrame) -> DataFrame:
-    """Sort scans per day and organisation with its city and province.
-
-    Scans are counted before names are joined.  A station lies in a district and a hub in a city.
-    """
-    counted = sorts.groupBy("dt", "org_id").agg(F.count("*").alias("sort_count"))
+def organisation_places(organ: DataFrame, region_info: DataFrame) -> DataFrame:
+    """Live organisations with their city and province.  A station lies in a district and a hub in a city."""
     regions = logistics_dim_region(region_info)
     cities = regions.where("dict_code = 'city'").select(F.col("id").alias("city_id"), F.col("name").alias("city_name"),
                                                         F.col("parent_id").alias("province_id"))
     provinces = regions.where("dict_code = 'province'").select(F.col("id").alias("province_id"),
                                                                F.col("name").alias("province_name"))
     parents = region_info.select(F.col("id").alias("region_id"), "parent_id").distinct()
-    places = logistics_dim_organ(organ, region_info).join(parents, "region_id", "left").select(
+    located = logistics_dim_organ(organ, region_info).join(parents, "region_id", "left").select(
         F.col("id").alias("org_id"), "org_name",
         F.when(F.col("org_level") == 1, F.col("region_id")).otherwise(F.col("parent_id")).alias("city_id"))
-    return (counted.join(places, "org_id", "left").join(cities, "city_id", "left").join(provinces, "province_id", "left")
-            .select("dt", "org_id", "org_name", "city_id", "city_name", "province_id", "province_name", "sort_count"))
+    return located.join(cities, "city_id", "left").join(provinces, "province_id", "left").select(
+        "org_id", "org_name", "city_id", "city_name", "province_id", "province_name")
+
+
+def logistics_sort_1d(sorts: DataFrame, organ: DataFrame, region_info: DataFrame) -> DataFrame:
+    """Sort scans per day and organisation with its city and province, counted before names are joined."""
+    places = organisation_places(organ, region_info)
+    return (sorts.groupBy("dt", "org_id").agg(F.count("*").alias("sort_count")).join(places, "org_id", "left")
+            .select("dt", *places.columns, "sort_count"))
 
 
 def logistics_fact_trip(tasks: DataFrame, shifts: DataFrame, lines: DataFrame) -> DataFrame:

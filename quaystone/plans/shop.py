@@ -38,6 +38,21 @@ def _day(column: str) -> Column:
     return F.substring(column, 1, 10)
 
 
+def commerce_dim_activity(activities: DataFrame, rules: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Activity rules with their activity, the type's name and the benefit in words; other types have no words."""
+    names = dictionary.select(F.col("dic_code").alias("activity_type"), F.col("dic_name").alias("activity_type_name"))
+    kind = F.col("activity_type")
+    benefit = (F.when(kind == "3101", F.format_string("%s off from %s", "benefit_amount", "condition_amount"))
+               .when(kind == "3102", F.format_string("pay %s/10 from %s pieces", "benefit_discount", "condition_num"))
+               .when(kind == "3103", F.format_string("pay %s/10", "benefit_discount")))
+    activity = _named(activities, "activity_id", activity_name="activity_name", activity_desc="activity_desc",
+                      start_time="start_time", end_time="end_time", create_time="create_time")
+    return rules.join(activity, "activity_id", "left").join(names, "activity_type", "left").select(
+        F.col("id").alias("activity_rule_id"), *activity.columns, "activity_type", "activity_type_name",
+        "condition_amount", "condition_num", "benefit_amount", "benefit_discount", benefit.alias("benefit_rule"),
+        "benefit_level")
+
+
 def page_dim_user(users: DataFrame) -> DataFrame:
     """Page users with a trimmed tag and a typed registration date; text that is no date gives NULL."""
     return users.select("user_id", F.trim("user_tag").alias("user_tag"),
@@ -151,6 +166,10 @@ def promo_fact_item(items: DataFrame, products: DataFrame, skus: DataFrame) -> D
         parse_wall_clock("create_time").alias("create_time")))
 
 
+def run_commerce_dim_activity(spark: SparkSession, base: str) -> DataFrame:
+    return commerce_dim_activity(*(read_snapshot(spark, base, t) for t in ("activity_info", "activity_rule", "base_dic")))
+
+
 def run_page_dim_user(spark: SparkSession, base: str) -> DataFrame:
     return page_dim_user(read_snapshot(spark, base, "page_user"))
 

@@ -18,7 +18,7 @@ from pyspark.sql import SparkSession
 
 TABLES = (
     "page_log", "page_info", "promo_activity", "promo_agent", "promo_product", "promo_send", "promo_use",
-    "app_log", "waybill_changes", "cargo_changes", "region_info", "organ",
+    "app_log", "waybill_changes", "cargo_changes", "region_info", "organ", "snapshot_rows",
 )
 
 

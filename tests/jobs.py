@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from quaystone.plans import commerce, pages, quality
+from quaystone.plans import boards, commerce, pages, quality
 from quaystone.plans.logistics import base as lbase
 from quaystone.plans.logistics import facts as lfacts
 from quaystone.plans.logistics import summaries as lsum
@@ -19,4 +19,4 @@ def _collect(*modules) -> dict:
     return out
 
 
-JOBS = _collect(pages, commerce, quality, lbase, lfacts, lsum, dashboard, layers, reports, streams)
+JOBS = _collect(pages, boards, commerce, quality, lbase, lfacts, lsum, dashboard, layers, reports, streams)
