@@ -44,7 +44,7 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(parts).astype(np.int64), np.concatenate(owners)
 
 
-def ngram_log_ratios(documents: DataFrame, deviations: float = 5.0) -> tuple[np.ndarray, float]:
+def ngram_log_ratios(documents: DataFrame, deviations: float = 3.0) -> tuple[np.ndarray, float]:
     """For each bucket, log(target share / share in all texts), and its mean over the target texts.
 
     ``documents`` has ``text`` and a boolean ``is_target``; every row is counted.
