@@ -106,17 +106,16 @@ def commerce_user_login(app_log: DataFrame) -> DataFrame:
 
 
 def commerce_user_register(app_log: DataFrame) -> DataFrame:
-    """Registration events: each page event on the ``register`` page by a known user, with its device fields.
+    """Users seen in the log with the day they first appeared, and their events on the ``register`` page.
 
-    The user side is the set of users seen in the log; each register event of
-    a user gives one row, so several events give several rows.
+    Several register events give several rows; a user without one keeps a row with NULL event fields.
     """
     ev = page_events(app_log).where(F.col("user_id").isNotNull())
-    users = ev.select("user_id").distinct()
+    users = ev.groupBy("user_id").agg(F.min("date_id").alias("first_seen_date"))
     reg = ev.where(F.col("page_id") == "register").select(
         "user_id", "date_id", F.col("view_time").alias("register_time"), "channel", "province_id", "version_code",
         "mid_id", "brand", "model", "operate_system", "session_id", "dt")
-    return users.join(reg, "user_id", "inner")
+    return users.join(reg, "user_id", "left")
 
 
 def page_view_schema() -> T.StructType:
