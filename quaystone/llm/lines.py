@@ -5,8 +5,9 @@ documents share is found while single lines that merely recur stay.  The first
 occurrence of a window, by document id and position, is kept.  Later ones mark
 the lines they cover, overlapping marks merge, and marked lines are removed.
 
-A line of more than ``wrap_words`` words counts as several lines of that length,
-so a long paragraph has windows of its own.
+A line of more than ``wrap_words`` words counts as several lines, so a long
+paragraph has windows of its own.  The words themselves say where it is cut, so
+a passage is cut alike wherever it stands in a paragraph.
 """
 
 from __future__ import annotations
@@ -23,6 +24,23 @@ from quaystone.sources.tables import read_table
 
 NEWLINE = 0x0A
 
+# A long line is cut before each word whose hash is the smallest among so many words on either side.
+AROUND = 4
+
+
+def _cuts(words: np.ndarray, heads: np.ndarray, wrap_words: int) -> np.ndarray:
+    """First words of all lines, with lines of more than ``wrap_words`` words cut into pieces of at most that length."""
+    sizes = np.diff(np.append(heads, len(words)))
+    place, size = np.arange(len(words)) - np.repeat(heads, sizes), np.repeat(sizes, sizes)
+    at = np.flatnonzero((size > wrap_words) & (place > AROUND) & (size - place > AROUND))
+    for k in range(1, AROUND + 1):
+        at = at[(words[at] < words[at - k]) & (words[at] <= words[at + k])]
+    heads = np.union1d(heads, at)
+    sizes = np.diff(np.append(heads, len(words)))
+    place, size = np.arange(len(words)) - np.repeat(heads, sizes), np.repeat(sizes, sizes)
+    # Where no word stands out, as in one word repeated, short pieces of equal length follow each other.
+    return np.flatnonzero((place == 0) | (size > wrap_words) & (place % (2 * AROUND) == 0))
+
 
 def line_starts(texts: pa.Array, wrap_words: int):
     """The texts' bytes, their offsets, the first byte and hash of each (wrapped) line, and each text's first line.
@@ -37,25 +55,29 @@ def line_starts(texts: pa.Array, wrap_words: int):
     line = np.searchsorted(np.flatnonzero(block == NEWLINE), starts)
     new = np.append(True, line[1:] != line[:-1])
     new[first[:-1][first[:-1] < len(starts)]] = True
-    heads = np.flatnonzero(new)
+    heads = _cuts(words, np.flatnonzero(new), wrap_words)
     place = np.arange(len(starts)) - np.repeat(heads, np.diff(np.append(heads, len(starts))))
-    heads = np.flatnonzero(place % wrap_words == 0)
-    place %= wrap_words
     turn = _PLACE[place % len(_PLACE)] * (np.uint64(2) * place.astype(np.uint64) + np.uint64(1))
     return block, offsets, starts[heads], mix(np.add.reduceat(words * turn, heads)), np.searchsorted(heads, first)
 
 
 def _line_windows(documents: DataFrame, window: int, wrap_words: int) -> DataFrame:
-    """``doc_id``, the window's first line and its hash, for all windows of all texts."""
+    """``doc_id``, the window's first line and its hash, for all windows of all texts.
+
+    The hash is NULL where the same text has an equal window before.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in text_pieces(batches, "text"):
             _, _, _, lines, first = line_starts(piece.column("text"), wrap_words)
             hashes, at = window_hashes(lines, first, window)
             owner = np.searchsorted(first, at, side="right") - 1
+            order = np.lexsort((hashes, owner))
+            again = np.zeros(len(at), bool)
+            again[order[1:]] = (np.diff(owner[order]) == 0) & (hashes[order][1:] == hashes[order][:-1])
             yield pa.RecordBatch.from_arrays(
                 [piece.column("doc_id").take(pa.array(owner)), pa.array(at - first[owner], pa.int32()),
-                 pa.array(hashes.view(np.int64))], ["doc_id", "line", "window_hash"])
+                 pa.array(hashes.view(np.int64), mask=again)], ["doc_id", "line", "window_hash"])
 
     return documents.select("doc_id", "text").mapInArrow(cut, "doc_id long, line int, window_hash long")
 
@@ -72,10 +94,10 @@ def remove_repeated_lines(documents: DataFrame, window: int = 3, wrap_words: int
     documents = documents.drop("lines_removed")
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     windows = _line_windows(texts, window, wrap_words).checkpoint()
-    repeated = (windows.groupBy("window_hash")
-                .agg(F.min(F.struct("doc_id", "line")).alias("kept"), F.count("*").alias("n")).where("n > 1"))
-    later = (windows.join(repeated.select("window_hash", "kept"), "window_hash")
-             .where(F.struct("doc_id", "line") > F.col("kept")))
+    shared = (windows.where("window_hash is not null").groupBy("window_hash")
+              .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id"))
+    later = (windows.join(shared.select("window_hash", "first_id"), "window_hash").where("doc_id > first_id")
+             .select("doc_id", "line").union(windows.where("window_hash is null").select("doc_id", "line")))
     marked = later.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line").alias("_lines"))
     carried = F.struct(*[c for c in documents.columns if c != "text"])
     rows = documents.select(F.col("doc_id").cast("long").alias("_key"), carried.alias("_row"), "text").join(

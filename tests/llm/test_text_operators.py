@@ -30,6 +30,19 @@ def test_repeated_passages_stay_once(table, prose):
     assert remove_repeated_lines(table([])).collect() == []
 
 
+def test_a_passage_inside_paragraphs_goes_at_any_offset(table, prose):
+    shared = prose(9, 100)
+    texts = {1: f"{prose(1, 40)} {shared} {prose(2, 30)}"}
+    texts |= {i: f"{prose(10 + i, 30 + i)} {shared} {prose(60 + i, 35)}" for i in range(2, 27)}
+    texts |= {30: f"{prose(3, 31)} {'again ' * 90}", 31: f"{prose(4, 38)} {'again ' * 80}"}
+    rows = {r.doc_id: r.text for r in remove_repeated_lines(table(texts)).collect()}
+    assert rows[1] == texts[1]
+    for i in range(2, 27):
+        assert len(set(rows[i].split()) & set(shared.split())) < 50
+        assert rows[i].startswith(prose(10 + i, 30 + i)) and rows[i].endswith(prose(60 + i, 35))
+    assert rows[31].startswith(prose(4, 38)) and rows[31].count("again") < 50
+
+
 def test_benchmark_items_are_found_when_words_change(spark, table, prose):
     items = {i: prose(200 + i, 30) for i in range(6)}
     changed = items[1].split()
