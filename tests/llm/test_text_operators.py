@@ -58,6 +58,17 @@ def test_benchmark_items_are_found_when_words_change(spark, table, prose):
     assert find_contamination(table([]), benchmark).collect() == []
 
 
+def test_only_a_given_answer_must_be_there(spark, table, prose):
+    item, other = prose(300, 24), " ".join(f"plain{i}" for i in range(6))
+    texts = {i: prose(i, 300) for i in range(40)} | {50: f"{prose(60, 70)} {item} {other} {prose(61, 90)}"}
+    text = f"{item} rare1 rare2 rare3 rare4 rare5 rare6"
+    benchmark = spark.createDataFrame([(0, text, None), (1, text, "rare1 rare2"), (2, text, "plain1")],
+                                      "item_id long, text string, answer string")
+    assert {(r.doc_id, r.item_id) for r in find_contamination(table(texts), benchmark).collect()} == {(50, 0), (50, 2)}
+    without = find_contamination(table(texts), benchmark.drop("answer")).collect()
+    assert {(r.doc_id, r.item_id) for r in without} == {(50, 0), (50, 1), (50, 2)}
+
+
 def test_common_subsequence_against_the_usual_table():
     rng = random.Random(5)
     for _ in range(50):
