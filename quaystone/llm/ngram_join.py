@@ -143,12 +143,14 @@ class PrefixTree:
             first = inside[heads]
             parts = [self.sets[i][start:stop] for i in first]
             lengths = np.array([len(x) for x in parts])
+            ends_here = self.sizes[inside] == np.repeat(start + lengths, np.diff(np.append(heads, len(inside))))
             parent = node_of[first]
             node_of[inside] = np.cumsum(new) - 1
             self.levels.append({
                 "parent": parent, "shingles": np.concatenate(parts), "length": lengths,
                 "start": np.cumsum(lengths) - lengths, "depth": start + lengths, "first": first,
                 "end": inside[np.append(heads[1:], len(inside)) - 1] + 1, "last": np.array([x[-1] for x in parts]),
+                "whole": np.add.reduceat(ends_here.astype(np.int64), heads),
                 "least": np.minimum.reduceat(self.sizes[inside], heads),
                 "most": np.maximum.reduceat(self.sizes[inside], heads),
             })
@@ -172,11 +174,13 @@ class PrefixTree:
             left = np.minimum(level["most"][at] - level["depth"][at],
                               size - np.searchsorted(own, level["last"][at], side="right"))
             open_ = (100 + percent) * (total + left) >= percent * (size + level["least"][at])
-            ended = open_ & (level["most"][at] == level["depth"][at])
-            found.extend(level["first"][at[ended]].tolist())
+            # Sets that end at this depth come first in their node; longer ones may go on below it.
+            linked = at[(100 + percent) * total >= percent * (size + level["depth"][at])]
+            for first, whole in zip(level["first"][linked].tolist(), level["whole"][linked].tolist()):
+                found.extend(range(first, first + whole))
             overlap = np.zeros(len(alive), np.int64)
             overlap[at] = total
-            alive[at[open_ & ~ended]] = True
+            alive[at[open_ & (level["most"][at] > level["depth"][at])]] = True
         return found
 
     def links(self, percent: int, side: np.ndarray | None = None) -> list[tuple[int, int]]:

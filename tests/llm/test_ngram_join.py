@@ -79,6 +79,14 @@ def test_tree_and_parity_lose_no_link():
     assert all(keep[i] and keep[j] for i, j in linked)
 
 
+def test_tree_finds_a_set_that_another_one_extends():
+    for size, changed in ((32, 3), (64, 7), (128, 14)):
+        base = np.arange(1000, 1000 + size)
+        extended, edited = np.append(base, [5000, 5001]), np.append(np.arange(changed), base[:-changed])
+        found = PrefixTree([x.astype(np.uint64) for x in (base, extended, edited)]).links(80)
+        assert {tuple(sorted(pair)) for pair in found} == {(0, 1), (0, 2)}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 60)] + [(100, 101), (101, 100), (7, 7)], "a long, b long")
     found = {r.node: r.component for r in connected_components(links).collect()}
