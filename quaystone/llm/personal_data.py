@@ -10,6 +10,30 @@ from pyspark.sql import functions as F
 
 from quaystone.sources.tables import read_table
 
+# How many characters an account number has in each country.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _iban_pattern() -> str:
+    """Account numbers of their country's length, so a word behind one is not taken for a part of it.
+
+    Numbers of other countries reach as far as their characters do.
+    """
+    known = []
+    for size, countries in IBAN_COUNTRIES.items():
+        groups, rest = divmod(size - 4, 4)
+        known.append(rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{groups}}}"
+                     + (rf" ?[A-Z0-9]{{{rest}}}" if rest else ""))
+    others = (rf"(?!{'|'.join(IBAN_COUNTRIES.values()).replace(' ', '|')})"
+              r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}+(?: ?[A-Z0-9]{1,3})?+")
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join([*known, others])})(?![A-Za-z0-9])"
+
+
 # Each pattern starts only where a run of its characters starts or the last match ended, and never goes back into a
 # run.  That finds the leftmost matches in time proportional to the text, however long a run is.
 _LOCAL = "[A-Za-z0-9._%+-]"
@@ -18,7 +42,7 @@ PATTERNS = {
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){15,}+",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
-    "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}+(?: ?[A-Z0-9]{1,3})?+(?![A-Za-z0-9])",
+    "iban": _iban_pattern(),
 }
 
 # What a text must hold for a pattern to be tried on it.

@@ -46,6 +46,13 @@ def test_account_numbers_need_their_remainder_and_context_raises_the_score(table
     assert rows[1].top_score > rows[3].top_score
 
 
+def test_account_numbers_end_where_their_country_says(table):
+    texts = {1: "ES91 2100 0418 4502 0005 1332 BIC X", 2: "AT61 1904 3002 3457 3201 BE68 5390 0754 7034 12",
+             3: "ES91 2100 0418 4502 0005 1332", 4: "ES9121000418450200051332A"}
+    rows = {r.doc_id: r.iban for r in find_personal_data(table(texts)).collect()}
+    assert [[(s.start, s.end) for s in rows[i]] for i in texts] == [[(0, 29)], [(0, 24), (25, 44)], [(0, 29)], []]
+
+
 def test_license_places_and_suppression(table):
     texts = {
         1: None, 2: "", 3: "MIT License, mit-license and CC BY", 4: "Licensed under the Apache License, Version 2.0.",
