@@ -41,6 +41,22 @@ NAMES = {
     "server side public licen[sc]e": "sspl", "business source licen[sc]e": "busl",
 }
 
+# Names written as one word with their version, such as gplv2 and apache2.
+NAMES |= {f"{name}{v}{n}": name for name, versions in {
+    "gpl": "123", "lgpl": "23", "agpl": "13", "gfdl": "1", "mpl": "12", "epl": "12", "apache": "12", "eupl": "1", "cddl": "1",
+}.items() for n in versions for v in ("v", "")}
+
+# Short names that stand for a license only behind a notice or an identifier's tag.
+SHORT_NAMES = {
+    "mit": "mit", "expat": "mit", "x11": "mit", "isc": "isc", "zlib": "zlib", "bsd": "bsd", "0bsd": "bsd", "apache": "apache",
+    "epl": "epl", "edl": "edl", "cpl": "cpl", "afl": "afl", "osl": "osl", "ofl": "ofl", "ms pl": "ms-pl", "psf": "psf",
+    "bsl": "boost", "sspl": "sspl", "busl": "busl",
+}
+
+# Identifiers that are common words elsewhere.
+IDENTIFIERS = {"artistic": "artistic", "python": "psf", "php": "php", "ruby": "ruby"}
+IDENTIFIER_TAG = "spdx license identifier"
+
 # Ways in which a notice grants a license, each followed by a name.
 NOTICES = ("licen[sc]ed under", "licen[sc]ed under the terms of", "released under", "distributed under",
            "available under", "provided under", "subject to")
@@ -60,7 +76,7 @@ TAG, NAME, NOTICE = 1, 2, 3
 LONGEST = 20
 
 # Texts without any of these hold nothing that a rule could match.
-_GATE = ("licen[sc]e|gpl|gfdl|apache|mpl|cddl|eupl|wtfpl|odbl|cc0|bsd|permission|redistribution|public domain|reserved"
+_GATE = ("licen[sc]e|eplv?[12]|gpl|gfdl|apache|mpl|cddl|eupl|wtfpl|odbl|cc0|bsd|permission|redistribution|public domain|reserved"
          "|provided|creative|subject|released|distributed|available|free software"
          r"|cc[\x00-\x2F\x3A-\x60\x7B-\x7F]+by")
 _OTHER = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -77,7 +93,9 @@ def _first_words(pattern: str) -> list[str]:
 def signature_rules() -> list[tuple[str, str, int, str]]:
     """First word, pattern, priority and label of all rules: names, notices with names, and whole sentences."""
     rules = [(p, NAME if " " in p else TAG, label) for p, label in NAMES.items()]
-    rules += [(f"{notice} (?:the |an? )?{p}", NOTICE, label) for notice in NOTICES for p, label in NAMES.items()]
+    rules += [(f"{notice} (?:the |an? )?{p}", NOTICE, label) for notice in NOTICES
+              for p, label in (NAMES | SHORT_NAMES).items()]
+    rules += [(f"{IDENTIFIER_TAG} {p}", NOTICE, label) for p, label in (NAMES | SHORT_NAMES | IDENTIFIERS).items()]
     rules += [(p, NOTICE, label) for p, label in SENTENCES.items()]
     return [(first, f"^{p}{_VERSION}(?= |$)", priority, label) for p, priority, label in rules for first in _first_words(p)]
 

@@ -69,6 +69,18 @@ def test_license_places_and_suppression(table):
     assert rows[4].score == 1.0 and rows[5].score == 0.0
 
 
+def test_joined_versions_identifiers_and_short_names(table):
+    known = {
+        "GPLv2": "gpl", "GPLv3 or later": "gpl", "LGPLv3": "lgpl", "AGPLv3": "agpl", "EPLv2": "epl", "Apache2": "apache",
+        "SPDX-License-Identifier: MIT": "mit", "SPDX-License-Identifier: ISC": "isc", "SPDX-License-Identifier: Zlib": "zlib",
+        "SPDX-License-Identifier: EPL-2.0": "epl", "SPDX-License-Identifier: CC-BY-SA-4.0": "cc-by,cc-by-sa",
+        "SPDX-License-Identifier: GPL-2.0-only": "gpl", "licensed under MIT": "mit", "released under the BSD": "bsd",
+        "geh mit uns": "", "a ruby and a python": "",
+    }
+    rows = {r.doc_id: r for r in detect_licenses(table(dict(enumerate(known)))).collect()}
+    assert {text: rows[i].labels for i, text in enumerate(known)} == known
+
+
 def test_forest_drops_false_findings(spark, table):
     def value(i: int) -> str:
         return f"{(i * 7919 + 13) ** 9:040x}"[-40:]
