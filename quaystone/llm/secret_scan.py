@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from quaystone.llm.words import text_pieces
 
 _CANDIDATE = re.compile(r"[A-Za-z0-9_+/=.-]{16,}")
+_KEY = re.compile(r"[A-Za-z_][A-Za-z0-9_.-]*=(?!=|$)")
 _DIGIT = re.compile(r"[0-9]")
 _WORD = re.compile(r"[^\W\d_]+")
 _NEAR = re.compile(r"\w+|[=:]")
@@ -34,6 +35,7 @@ FINDING = "doc_id long, path string, start long, value string, before string, af
 def find_candidates(documents: DataFrame, path: str = "source") -> DataFrame:
     """Every token of 16 or more characters with a digit, with its place in the text and what stands around it.
 
+    In ``name=value`` the value is the candidate if it has a digit, and the name stands before it.
     ``path`` names the column that tells where a document comes from.  NULL and
     empty texts have no candidates, a token that occurs twice is two candidates,
     and columns other than ``doc_id``, ``text`` and ``path`` are ignored.
@@ -45,7 +47,9 @@ def find_candidates(documents: DataFrame, path: str = "source") -> DataFrame:
             for doc, source, text in zip(*(piece.column(c).to_pylist() for c in ("doc_id", "path", "text"))):
                 for m in _CANDIDATE.finditer(text or ""):
                     if _DIGIT.search(m[0]):
-                        rows.append((doc, source, m.start(), m[0], text[max(0, m.start() - CONTEXT_CHARS):m.start()],
+                        key = _KEY.match(m[0])
+                        start = m.start() + (key.end() if key and _DIGIT.search(m[0], key.end()) else 0)
+                        rows.append((doc, source, start, text[start:m.end()], text[max(0, start - CONTEXT_CHARS):start],
                                      text[m.end():m.end() + CONTEXT_CHARS]))
             if rows:
                 names = ("doc_id", "path", "start", "value", "before", "after")

@@ -81,6 +81,15 @@ def test_joined_versions_identifiers_and_short_names(table):
     assert {text: rows[i].labels for i, text in enumerate(known)} == known
 
 
+def test_key_names_are_no_part_of_a_value(table):
+    # The values are made up for the test.
+    value = "0123456789abcdef" * 2
+    texts = {1: f"token={value}", 2: f"{value}==", 3: "password=abc12345", 4: f'{{"token": "{value}"}}'}
+    rows = {r.doc_id: (r.start, r.value, r.before) for r in find_candidates(table(texts)).collect()}
+    assert rows == {1: (6, value, "token="), 2: (0, value + "==", ""), 3: (9, "abc12345", "password="),
+                    4: (11, value, '{"token": "')}
+
+
 def test_forest_drops_false_findings(spark, table):
     def value(i: int) -> str:
         return f"{(i * 7919 + 13) ** 9:040x}"[-40:]
