@@ -6,7 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from conftest import assert_same_bag
+from comparison import assert_same_bag
 
 from quaystone.plans import pages
 from quaystone.plans import sql as oracle
