@@ -124,26 +124,31 @@ def _filesystem(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), path)
 
 
-def encode_texts(documents: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
-    """``doc_id`` and ``ids``, the ids of each text and ``end_id`` as little-endian unsigned 32-bit numbers."""
+def id_type(tokenizer_path: str, end_id: int) -> str:
+    """The smallest type that holds every id of the tokenizer."""
+    return "<u2" if max(_encoder(tokenizer_path).tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
+
+
+def encode_texts(documents: DataFrame, tokenizer_path: str, end_id: int, kind: str) -> DataFrame:
+    """``doc_id`` and ``ids``, the ids of each text and ``end_id`` as numbers of the type ``kind``."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = _encoder(tokenizer_path), np.array([end_id], "<u4").tobytes()
+        encoder, end = _encoder(tokenizer_path), np.array([end_id], kind).tobytes()
         for piece in text_pieces(batches, "text"):
-            ids = [encoder.encode(t or "").tobytes() + end for t in piece.column("text").to_pylist()]
+            ids = [encoder.encode(t or "").astype(kind).tobytes() + end for t in piece.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         encode, "doc_id long, ids binary")
 
 
-def ids_by_frequency(encoded: DataFrame) -> np.ndarray:
+def ids_by_frequency(encoded: DataFrame, kind: str) -> np.ndarray:
     """All ids in use, the most frequent first; there are at most as many as the tokenizer's vocabulary has."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for piece in text_pieces(batches, "ids"):
-            found = np.bincount(np.frombuffer(text_block(piece.column("ids"))[0], "<u4"), minlength=len(total))
+            found = np.bincount(text_block(piece.column("ids"))[0].view(kind), minlength=len(total))
             found[:len(total)] += total
             total = found
         used = np.flatnonzero(total)
@@ -153,7 +158,7 @@ def ids_by_frequency(encoded: DataFrame) -> np.ndarray:
     return counts.sort_values(["n", "id"], ascending=[False, True])["id"].to_numpy("<u4")
 
 
-def write_token_files(encoded: DataFrame, folder: str) -> None:
+def write_token_files(encoded: DataFrame, folder: str, kind: str) -> None:
     """Writes the rows of ``encode_texts`` to ``folder``, which must be new and reachable from every executor.
 
     Documents are in ascending order of ``doc_id`` over all files, those without an id first.  Rows that
@@ -162,7 +167,7 @@ def write_token_files(encoded: DataFrame, folder: str) -> None:
     spark = encoded.sparkSession
     encoded.withColumn("place", F.monotonically_increasing_id()).write.parquet(f"{folder}/unsorted")
     stored = spark.read.parquet(f"{folder}/unsorted")
-    order = ids_by_frequency(stored)
+    order = ids_by_frequency(stored, kind)
     rank = np.zeros(int(order.max(initial=0)) + 1, np.uint32)
     rank[order] = np.arange(len(order))
     shared = spark.sparkContext.broadcast(rank)
@@ -176,15 +181,16 @@ def write_token_files(encoded: DataFrame, folder: str) -> None:
         with filesystem.open_output_stream(f"{root}/{name}") as out:
             for piece in text_pieces(batches, "ids"):
                 block, offsets = text_block(piece.column("ids"))
-                control, data = pack_numbers(shared.value[np.frombuffer(block, "<u4")])
-                out.write(np.array([(piece.num_rows, len(block) // 4, len(data))], _HEADER).tobytes())
+                numbers, borders = block.view(kind), offsets // np.dtype(kind).itemsize
+                control, data = pack_numbers(shared.value[numbers])
+                out.write(np.array([(piece.num_rows, len(numbers), len(data))], _HEADER).tobytes())
                 doc_ids = piece.column("doc_id")
                 out.write(doc_ids.fill_null(0).to_numpy().astype("<i8").tobytes())
                 out.write(doc_ids.is_null().to_numpy(zero_copy_only=False).tobytes())
-                out.write((np.diff(offsets) // 4).astype("<i8").tobytes())
+                out.write(np.diff(borders).astype("<i8").tobytes())
                 out.write(control)
                 out.write(data)
-                documents, ids = documents + piece.num_rows, ids + len(block) // 4
+                documents, ids = documents + piece.num_rows, ids + len(numbers)
         yield pa.RecordBatch.from_pylist(
             [{"part": TaskContext.get().partitionId(), "name": name, "documents": documents, "ids": ids}])
 
@@ -236,7 +242,8 @@ def store_token_ids(documents: DataFrame, folder: str, tokenizer_path: str, end_
     no id.  An empty table gives files without documents and an empty result.  A text of any length is one
     document; its words are encoded a part at a time.  Columns other than ``doc_id`` and ``text`` are ignored.
     """
-    write_token_files(encode_texts(documents, tokenizer_path, end_id), folder)
+    kind = id_type(tokenizer_path, end_id)
+    write_token_files(encode_texts(documents, tokenizer_path, end_id, kind), folder, kind)
     return read_token_files(documents.sparkSession, folder)
 
 
