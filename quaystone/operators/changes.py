@@ -78,9 +78,12 @@ def local_day(ts_millis: str | Column = "ts", zone_hours: int = LOCAL_ZONE_HOURS
     return F.to_date(F.timestamp_add("HOUR", F.lit(zone_hours), epoch_millis_to_ntz(c)))
 
 
-def versioned_history(changes: DataFrame, key_field: str = "id") -> DataFrame:
+def versioned_history(changes: DataFrame, key_field: str = "id", within: Sequence[str] = ()) -> DataFrame:
     """Slowly changing history (type 2): one version per key and change day.
 
+    With ``within``, changes that differ in those columns have histories of their own; the columns and ``key`` are
+    then part of the result.
+
     The day's last change gives the version, starting that day.  A version
     ends the day before the next version starts, or ``9999-12-31``.  A delete
     adds no version: it closes the open version on the day before its day, or
@@ -88,17 +91,17 @@ def versioned_history(changes: DataFrame, key_field: str = "id") -> DataFrame:
     non-delete change then gives that one-day version).
     """
     k = keyed(changes, key_field).withColumn("_day", local_day())
-    per_day = k.groupBy("key", "_day").agg(
+    per_day = k.groupBy("key", *within, "_day").agg(
         F.max(change_order()).alias("_last"),
         F.max(F.when(F.col("op") != DELETE_OP, change_order())).alias("_last_live"),
     )
     days = per_day.select(
-        "key", "_day",
+        "key", *within, "_day",
         (F.col("_last.op") == DELETE_OP).alias("_ends_deleted"),
         F.col("_last_live.after").alias("_image"),
     )
     # The next day that starts a version, and the next day that ended in a delete.
-    w = Window.partitionBy("key").orderBy("_day")
+    w = Window.partitionBy("key", *within).orderBy("_day")
     following = w.rowsBetween(1, Window.unboundedFollowing)
     versions = days.select(
         "*",
@@ -110,6 +113,7 @@ def versioned_history(changes: DataFrame, key_field: str = "id") -> DataFrame:
     end = F.when(F.col("_ends_deleted"), F.col("_day")).otherwise(
         F.least(close_by_version, close_by_delete))
     return versions.select(
+        *(["key", *within] if within else []),
         "_image.*",
         F.date_format("_day", "yyyy-MM-dd").alias("start_date"),
         F.coalesce(F.date_format(end, "yyyy-MM-dd"), F.lit(OPEN_END_DATE)).alias("end_date"),

@@ -7,88 +7,36 @@ back, which cuts the lineage between days and lets a stopped run resume.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Collection
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quaystone.operators.changes import versioned_history
+from quaystone.operators.daily_merge import DailyMerge
 from quaystone.plans.logistics import summaries as S
 from quaystone.plans.logistics.base import WAYBILL_COLUMNS, LogisticsTables, district_lookup, read_logistics
-from quaystone.plans.logistics.facts import logistics_waybill_history, milestone_fact
+from quaystone.plans.logistics.facts import milestone_fact
 from quaystone.plans.serving import publish_all
 from quaystone.sources import storage
 from quaystone.sources.tables import table_path
 
 
-def merge_history_day(changes: DataFrame, day: str) -> DataFrame:
-    """The history delta of landing day ``day``: each touched waybill rebuilt, plus one marker row each.
+def history_load(spark: SparkSession, out: str, days_per_run: int = 31) -> DailyMerge:
+    """The stored waybill history under ``out``; a waybill with new rows is rebuilt from all that landed of it."""
+    return DailyMerge(spark, out, lambda rows: versioned_history(rows, within=["as_of"]), days_per_run=days_per_run)
 
-    A waybill with a row landing that day is rebuilt from all its rows landed
-    so far, so late and replayed rows land exactly where a full rebuild would
-    put them.  The marker row (only ``id`` set, NULL ``start_date``) records
-    the touch even when the rebuild leaves no version.
-    """
-    key = F.coalesce(F.col("after.id"), F.col("before.id"))
-    touched = changes.where(F.col("dt") == day).select(key.alias("id")).distinct()
-    so_far = changes.where(F.col("dt") <= day).join(touched.withColumnRenamed("id", "_touched"),
-                                                     key == F.col("_touched"), "left_semi")
-    return logistics_waybill_history(so_far).unionByName(touched, allowMissingColumns=True)
-
-
-def history_from_deltas(deltas: DataFrame) -> DataFrame:
-    """The history as of the newest stored day: each waybill's versions from the latest day that touched it."""
-    latest = deltas.where(F.col("start_date").isNull()).groupBy("id").agg(F.max("merged_day").alias("merged_day"))
-    current = deltas.where(F.col("start_date").isNotNull()).join(latest, ["id", "merged_day"], "left_semi")
-    return current.select(*WAYBILL_COLUMNS, "start_date", "end_date")
-
-
-def _landed(changes: DataFrame) -> DataFrame:
-    """What has landed on each day: the number of rows and a digest of them."""
-    return changes.groupBy("dt").agg(
-        F.count("*").alias("n"), F.sum(F.xxhash64("op", "after", "before", "ts").cast("decimal(38,0)")).alias("digest"))
-
-
-def _receipts(spark: SparkSession, out: str) -> dict[str, tuple]:
-    """What each merged day held when it was merged; none if nothing is stored yet."""
-    try:
-        return {r.day: (r.n, r.digest) for r in spark.read.parquet(f"{out}/receipts").collect()}
-    except AnalysisException as exc:
-        if exc.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return {}
-
-
-def merge_history_daily(spark: SparkSession, changes: DataFrame, out: str, rerun: list[str] | None = None) -> DataFrame:
-    """Merges landing days in ascending order into the stored history; returns the final history.
-
-    The history is stored as one delta per landing day
-    (``<out>/deltas/merged_day=<day>``) holding the rebuilt versions of the
-    waybills that day touched, so a day costs what it touched rather than the
-    size of the history; the history after any day is the newest delta of
-    each waybill up to that day.  A receipt of the rows merged is written after
-    a day's delta.  A day without one, and a day on which more rows have landed
-    since, is merged again with all days after it, whose versions may build on
-    the new rows.  A finished run does nothing.  Days in ``rerun`` are merged
-    again with the same result.  Only one receipt per day reaches the driver.
-    """
-    landed = {r.dt: (r.n, r.digest) for r in _landed(changes).collect()}
-    if not landed:
-        return logistics_waybill_history(changes)
-    done = _receipts(spark, out)
-    first_open = min((day for day in landed if done.get(day) != landed[day]), default=None)
-    for day in sorted(landed):
-        if first_open is not None and day >= first_open or day in (rerun or []):
-            merge_history_day(changes, day).write.mode("overwrite").parquet(f"{out}/deltas/merged_day={day}")
-            receipt = spark.createDataFrame([(day, *landed[day])], "day string, n long, digest decimal(38,0)")
-            receipt.write.mode("overwrite").parquet(f"{out}/receipts/merged_day={day}")
-    deltas = spark.read.parquet(f"{out}/deltas").withColumn("merged_day", F.col("merged_day").cast("string"))
-    return history_from_deltas(deltas)
+
+def merge_history_daily(spark: SparkSession, changes: DataFrame, out: str, rerun: Collection[str] = ()) -> DataFrame:
+    """Merges all landing days with new rows into the stored history, and those in ``rerun`` again; returns it."""
+    landed = changes.withColumn("key", F.coalesce("after.id", "before.id"))
+    return history_load(spark, out).merge(landed, rerun).select(*WAYBILL_COLUMNS, "start_date", "end_date")
 
 
 def run_logistics_history_daily_merge(spark: SparkSession, base: str) -> DataFrame:
     t = read_logistics(spark, base)
     out = storage.source_scoped_path(spark, table_path(base, "waybill_changes"), "logistics", "history_merge",
-                                     shape=",".join([*WAYBILL_COLUMNS, "start_date", "end_date", "receipts"]))
+                                     shape=",".join([*WAYBILL_COLUMNS, "start_date", "end_date", "by key range"]))
     return merge_history_daily(spark, t.waybill_changes, out)
 
 

@@ -7,11 +7,16 @@ line ids, which no hot product or user shares, so no join meets a skewed key.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaystone.functions.columns import parse_wall_clock
-from quaystone.sources.tables import read_table
+from quaystone.operators.daily_merge import DailyMerge
+from quaystone.sources import storage
+from quaystone.sources.tables import read_table, table_path
 
 FEED = "snapshot_rows"
 PAID, FINISHED = "1602", "1004"
@@ -20,9 +25,8 @@ MOST_PROMO_AMOUNT = 5000
 
 
 def read_snapshot(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """One table of the feed; rows that share its first column are copies."""
-    rows = read_table(spark, base, FEED).where(F.col(name).isNotNull()).select(f"{name}.*")
-    return rows.dropDuplicates(rows.columns[:1])
+    """One table of the feed; equal rows are copies of one."""
+    return read_table(spark, base, FEED).where(F.col(name).isNotNull()).select(f"{name}.*").distinct()
 
 
 def _named(df: DataFrame, key: str, **columns: str) -> DataFrame:
@@ -140,19 +144,46 @@ def commerce_pay_detail(order_detail: DataFrame, payments: DataFrame, dictionary
             .withColumn("date_id", _day("callback_time")))
 
 
-def commerce_trade_flow(orders: DataFrame, payments: DataFrame, statuses: DataFrame) -> DataFrame:
-    """One row per order with the times and amounts of order, payment and completion; steps not reached are NULL."""
-    finished = statuses.where(F.col("order_status") == FINISHED).groupBy("order_id").agg(
-        F.min("create_time").alias("finish_time"))
-    return (orders.withColumnRenamed("id", "order_id").join(_payments(payments), "order_id", "left")
-            .join(finished, "order_id", "left").select(
-        "order_id", "user_id", "province_id", _day("create_time").alias("order_date_id"),
-        F.col("create_time").alias("order_time"), _day("last.callback_time").alias("payment_date_id"),
-        F.col("last.callback_time").alias("payment_time"), _day("finish_time").alias("finish_date_id"), "finish_time",
-        F.col("original_total_amount").alias("order_original_amount"),
-        _amount("activity_reduce_amount").alias("order_activity_amount"),
-        _amount("coupon_reduce_amount").alias("order_coupon_amount"),
-        F.col("total_amount").alias("order_total_amount"), _amount("payment_amount").alias("payment_amount")))
+def commerce_trade_flow(orders: DataFrame, payments: DataFrame, statuses: DataFrame,
+                        within: Sequence[str] = ()) -> DataFrame:
+    """Orders with the times and amounts of order, payment and completion; steps not reached are NULL.
+
+    An order that is paid in two payments has a row for each.  With ``within``, only rows that agree in those
+    columns belong together; the columns are then part of the result.
+    """
+    key = ["id", *within]
+    paid = payments.where(F.col("payment_status") == PAID).select(
+        F.col("order_id").alias("id"), *within, "callback_time", F.col("total_amount").alias("payment_amount"))
+    finished = statuses.where(F.col("order_status") == FINISHED).select(
+        F.col("order_id").alias("id"), *within, F.col("create_time").alias("finish_time"))
+    return orders.join(paid, key, "left").join(finished, key, "left").select(
+        "id", *within, "user_id", "province_id", "create_time", "callback_time", "finish_time",
+        _day("create_time").alias("create_date"), _day("callback_time").alias("callback_date"),
+        _day("finish_time").alias("finish_date"), "original_total_amount", "activity_reduce_amount",
+        "coupon_reduce_amount", "total_amount", _amount("payment_amount").alias("payment_amount"))
+
+
+def landed_trade_rows(feed: DataFrame) -> DataFrame:
+    """The feed's orders, payments and status changes under the id of their order, with their landing day."""
+    order_ids = {"order_info": "id", "payment_info": "order_id", "order_status_log": "order_id"}
+    parts = [feed.where(F.col(t).isNotNull()).select(F.col(f"{t}.{field}").alias("key"), F.col(f"{t}.dt").alias("dt"), t)
+             for t, field in order_ids.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
+def flow_of_landed_rows(rows: DataFrame) -> DataFrame:
+    """The order flow of each ``as_of`` day, from what ``landed_trade_rows`` gives."""
+    tables = [rows.where(F.col(t).isNotNull()).select("as_of", f"{t}.*")
+              for t in ("order_info", "payment_info", "order_status_log")]
+    return commerce_trade_flow(*tables, within=["as_of"]).withColumn("key", F.col("id"))
+
+
+def trade_flow_load(spark: SparkSession, out: str, days_per_run: int = 31) -> DailyMerge:
+    """The stored order flow under ``out``.
+
+    Payments and completions may land before their order; they wait among the stored rows until it lands.
+    """
+    return DailyMerge(spark, out, flow_of_landed_rows, days_per_run=days_per_run)
 
 
 def promo_fact_item(items: DataFrame, products: DataFrame, skus: DataFrame) -> DataFrame:
@@ -203,6 +234,12 @@ def run_commerce_trade_flow(spark: SparkSession, base: str) -> DataFrame:
         "order_info", "payment_info", "order_status_log")))
 
 
+def run_commerce_trade_daily_load(spark: SparkSession, base: str) -> DataFrame:
+    """Merges every landing day into the stored order flow and returns it."""
+    out = storage.source_scoped_path(spark, table_path(base, FEED), "commerce", "trade_flow")
+    return trade_flow_load(spark, out).merge(landed_trade_rows(read_table(spark, base, FEED)))
+
+
 def run_promo_fact_item(spark: SparkSession, base: str) -> DataFrame:
     return promo_fact_item(read_snapshot(spark, base, "promo_activity_item"), read_table(spark, base, "promo_product"),
                            read_snapshot(spark, base, "promo_sku"))

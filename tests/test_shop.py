@@ -1,4 +1,4 @@
-"""Shop facts on hand-written rows: double activities and split payments never double a line."""
+"""Shop facts on hand-written rows: a double activity or a split payment never doubles an order line."""
 
 from __future__ import annotations
 
@@ -38,9 +38,9 @@ def test_order_lines_payments_and_flow(spark):
     (paid,) = shop.commerce_pay_detail(detail, payments, dictionary).collect()
     assert (paid.id, paid.payment_type_name, paid.date_id) == (10, "card", "2025-01-02")
 
-    flow = {r.order_id: r for r in shop.commerce_trade_flow(orders, payments, statuses).collect()}
-    assert (flow[1].payment_amount, flow[1].payment_date_id, flow[1].finish_date_id) == (D(25), "2025-01-02", "2025-01-05")
-    assert (flow[2].payment_amount, flow[2].payment_time, flow[2].finish_time) == (D(0), None, None)
+    flow = shop.commerce_trade_flow(orders, payments, statuses).orderBy("id", "callback_time").collect()
+    assert [(r.id, r.payment_amount, r.callback_date, r.finish_date) for r in flow] == [
+        (1, D(20), "2025-01-01", "2025-01-05"), (1, D(5), "2025-01-02", "2025-01-05"), (2, D(0), None, None)]
 
 
 def test_accounts_are_masked(spark):
