@@ -36,7 +36,7 @@ class DailyMerge:
     """
 
     def __init__(self, spark: SparkSession, out: str, rebuild: Callable[[DataFrame], DataFrame],
-                 range_size: int = 1_000_000, days_per_run: int = 31, runs_between_full: int = 10):
+                 range_size: int = 1_000_000, days_per_run: int = 100, runs_between_full: int = 10):
         self.spark, self.out, self.rebuild = spark, out, rebuild
         self.range_size, self.days_per_run, self.runs_between_full = range_size, days_per_run, runs_between_full
 

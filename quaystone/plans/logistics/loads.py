@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Collection
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +23,7 @@ from quaystone.sources import storage
 from quaystone.sources.tables import table_path
 
 
-def history_load(spark: SparkSession, out: str, days_per_run: int = 31) -> DailyMerge:
+def history_load(spark: SparkSession, out: str, days_per_run: int = 100) -> DailyMerge:
     """The stored waybill history under ``out``; a waybill with new rows is rebuilt from all that landed of it."""
     return DailyMerge(spark, out, lambda rows: versioned_history(rows, within=["as_of"]), days_per_run=days_per_run)
 
@@ -40,14 +41,39 @@ def run_logistics_history_daily_merge(spark: SparkSession, base: str) -> DataFra
     return merge_history_daily(spark, t.waybill_changes, out)
 
 
+def _loaded_before(spark: SparkSession, out: str, day: str) -> str | None:
+    """The newest day before ``day`` whose to-date row is stored."""
+    try:
+        days = spark.read.parquet(f"{out}/dws/dispatch_td").select(F.col("dt").cast("string").alias("dt"))
+    except AnalysisException as exc:
+        if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+    return days.where(F.col("dt") < day).agg(F.max("dt")).first()[0]
+
+
+def carry_dispatch_total(spark: SparkSession, out: str, day: str) -> None:
+    """Stores the to-date dispatch row of ``day``: that of the day loaded before plus the dates changed since.
+
+    Late rows change dates long past.  The changes are stored too, so they tell which dates a day corrected.
+    A day loaded again is carried from the same row as before; days after it keep what they were given.
+    """
+    before = _loaded_before(spark, out, day)
+    daily, earlier = (spark.read.parquet(f"{out}/dws/dispatch_1d/dt={d}").where(F.col("dt") <= d) if d else None
+                      for d in (day, before))
+    storage.replace_table(S.daily_changes(earlier, daily), f"{out}/dws/dispatch_1d_changes/loaded={day}")
+    changes = spark.read.parquet(f"{out}/dws/dispatch_1d_changes/loaded={day}")
+    total = spark.read.parquet(f"{out}/dws/dispatch_td/dt={before}") if before else changes.limit(0)
+    storage.replace_table(S.advance_to_date(total, changes), f"{out}/dws/dispatch_td/dt={day}")
+
+
 def daily_load(spark: SparkSession, t: LogisticsTables, out: str, as_of: dt.date = S.AS_OF) -> DataFrame:
     """The day's chain: facts, 1-day, n-day and to-date summaries, reports and the serving export.
 
     Facts are rebuilt from every change landed up to ``as_of`` and stored;
     the summaries read the stored facts, the reports the stored summaries.
-    The to-date dispatch row is summed from the stored 1-day table, which
-    already holds late rows under their own dates.  Returns the serving
-    export status.
+    The to-date dispatch row is carried from the day loaded before.  Returns the
+    serving export status.
     """
     day = as_of.isoformat()
     landed_w = t.waybill_changes.where(F.col("dt") <= day)
@@ -74,11 +100,7 @@ def daily_load(spark: SparkSession, t: LogisticsTables, out: str, as_of: dt.date
     }
     for name, df in n_day.items():
         storage.replace_table(df, f"{out}/dws/{name}/dt={day}")
-    # Late rows can change the 1-day rows of earlier dates, so the previous
-    # day's to-date row plus today's 1-day row would miss them; the to-date
-    # row is summed from the day's stored 1-day table instead.
-    dispatch_td = S.logistics_dispatch_td(d1["dispatch_1d"], as_of)
-    storage.replace_table(dispatch_td, f"{out}/dws/dispatch_td/dt={day}")
+    carry_dispatch_total(spark, out, day)
     transferred_td = S.logistics_transferred_td(fact["transferred"], as_of)
     storage.replace_table(transferred_td, f"{out}/dws/transferred_td/dt={day}")
     reports = {

@@ -130,9 +130,23 @@ def logistics_dispatch_td(dispatch_1d: DataFrame, as_of: dt.date = AS_OF) -> Dat
                     F.coalesce(F.sum("order_amount"), _zero_amount()).cast("decimal(16,2)").alias("order_amount"))
 
 
-def advance_to_date(previous: DataFrame, day_1d: DataFrame) -> DataFrame:
-    """The next day's to-date row: the previous to-date row plus that day's daily row(s)."""
-    both = previous.select("order_count", "order_amount").unionByName(day_1d.select("order_count", "order_amount"))
+def daily_changes(before: DataFrame | None, daily: DataFrame) -> DataFrame:
+    """What has been added to each date's count and amount since ``before``; dates that stayed the same have no row.
+
+    A date can lose as well as gain: a late row may move a waybill to another date or correct its amount.
+    """
+    signed = daily.select("dt", "order_count", "order_amount")
+    if before is not None:
+        signed = signed.unionByName(before.select("dt", (-F.col("order_count")).alias("order_count"),
+                                                  (-F.col("order_amount")).alias("order_amount")))
+    return signed.groupBy("dt").agg(
+        F.sum("order_count").alias("order_count"), F.sum("order_amount").cast("decimal(16,2)").alias("order_amount"),
+    ).where("order_count <> 0 or order_amount <> 0")
+
+
+def advance_to_date(previous: DataFrame, changes: DataFrame) -> DataFrame:
+    """The next day's to-date row: the previous to-date row plus what has changed in any date since."""
+    both = previous.select("order_count", "order_amount").unionByName(changes.select("order_count", "order_amount"))
     return both.agg(F.coalesce(F.sum("order_count"), F.lit(0)).cast("long").alias("order_count"),
                     F.coalesce(F.sum("order_amount"), _zero_amount()).cast("decimal(16,2)").alias("order_amount"))
 

@@ -178,7 +178,7 @@ def flow_of_landed_rows(rows: DataFrame) -> DataFrame:
     return commerce_trade_flow(*tables, within=["as_of"]).withColumn("key", F.col("id"))
 
 
-def trade_flow_load(spark: SparkSession, out: str, days_per_run: int = 31) -> DailyMerge:
+def trade_flow_load(spark: SparkSession, out: str, days_per_run: int = 100) -> DailyMerge:
     """The stored order flow under ``out``.
 
     Payments and completions may land before their order; they wait among the stored rows until it lands.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
@@ -141,6 +142,22 @@ def test_daily_chain_carries_to_date_and_reruns_replace(spark, small_dir):
     assert _rows(loads.daily_load(spark, t, out, dt.date(2025, 3, 31))) == second
 
 
+def test_dispatch_total_follows_late_rows_that_move_and_correct_dates(spark):
+    # Made-up daily rows as they stand after two landing days.
+    schema = "dt string, order_count long, order_amount decimal(16,2)"
+    out = _fresh()
+    stored = {"2025-01-02": [("2025-01-01", 5, D(50)), ("2025-01-02", 2, D(20))],
+              "2025-01-04": [("2025-01-01", 4, D(40)), ("2025-01-02", 3, D("31.50")), ("2025-01-04", 1, D(7)),
+                             ("2025-01-05", 9, D(90))]}
+    for day, rows in stored.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{out}/dws/dispatch_1d/dt={day}")
+        loads.carry_dispatch_total(spark, out, day)
+    loads.carry_dispatch_total(spark, out, "2025-01-04")  # again
+    assert _rows(spark.read.parquet(f"{out}/dws/dispatch_td/dt=2025-01-04")) == [(8, D("78.50"))]
+    changed = spark.read.parquet(f"{out}/dws/dispatch_1d_changes/loaded=2025-01-04")
+    assert _rows(changed) == [("2025-01-01", -1, D(-10)), ("2025-01-02", 1, D("11.50")), ("2025-01-04", 1, D(7))]
+
+
 def test_layered_promo_load_counts_match_the_inputs(spark, small_dir):
     t = read_promo(spark, small_dir)
     counts = {r.table_name: r.row_count for r in layers.layered_load(spark, t, _fresh()).collect()}
