@@ -12,6 +12,7 @@ does.  Several measures are handled in one pass as groups of one long table.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -61,3 +62,27 @@ def exact_percentiles(df: DataFrame, column: str, fractions: Sequence[float], al
     long = df.select(F.lit(column).alias("g"), F.col(column).alias("v"))
     by_group = exact_percentiles_by_group(long, fractions, buckets)
     return by_group.agg(F.max("edges").alias(alias))
+
+
+def approximate_percentiles(df: DataFrame, columns: Sequence[str], fractions: Sequence[float],
+                            sketch_size: int = 8000) -> DataFrame:
+    """One row with an array of interpolated percentiles per column, from quantile sketches of fixed size.
+
+    The sketches merge on the way to the result, so memory does not grow with the rows.  With the default size a
+    value's rank is off by less than 0.1 % of the rows; up to that many rows the result is exact.  As in the exact
+    version, a percentile between two values is interpolated.  NULL values are ignored; a column without values gives NULL.
+    """
+    sketches = df.agg(*[F.kll_sketch_agg_double(F.col(c).cast("double"), sketch_size).alias(c) for c in columns],
+                      *[F.count(c).alias(f"_n_{c}") for c in columns])
+    found = sketches.first()  # one row of fixed size; a quantile's rank has to be a constant
+
+    def edge(column: str, fraction: float) -> F.Column:
+        n = found[f"_n_{column}"]
+        place = fraction * (n - 1)
+        low, high = (F.kll_sketch_get_quantile_double(column, F.lit((whole + 0.5) / n))
+                     for whole in (math.floor(place), math.ceil(place)))
+        return low + F.lit(place % 1) * (high - low)
+
+    return df.sparkSession.createDataFrame([found], sketches.schema).select(*[
+        (F.array(*[edge(c, f) for f in fractions]) if found[f"_n_{c}"] else F.lit(None).cast("array<double>")).alias(c)
+        for c in columns])

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quaystone.functions.columns import round_rate_percent, wall_clock_literal
-from quaystone.operators.quantiles import exact_percentiles_by_group
+from quaystone.operators.quantiles import approximate_percentiles, exact_percentiles_by_group
 from quaystone.plans.promo.base import PromoTables, clean_agents, read_promo, tier_of, uses_with_sends
 from quaystone.plans.promo.dashboard import NO_PAYMENT_RECENCY, consumer_activity
 from quaystone.plans.promo.layers import promo_dim_shop, promo_fact_activity
@@ -178,19 +178,13 @@ def promo_rfm_quantile(sends: DataFrame, uses: DataFrame, as_of: dt.datetime = A
     return _rfm_from_edges(m, edges)
 
 
-def promo_rfm_quantile_approx(sends: DataFrame, uses: DataFrame, as_of: dt.datetime = AS_OF_TIME,
-                              accuracy: int = 10000) -> DataFrame:
-    """Quintile RFM with ``percentile_approx`` edges: rank error at most N / ``accuracy``.
+def promo_rfm_quantile_approx(sends: DataFrame, uses: DataFrame, as_of: dt.datetime = AS_OF_TIME) -> DataFrame:
+    """Quintile RFM with edges from quantile sketches, for very many consumers.
 
-    The sketch has a fixed size, so the edges cost the same memory for any
-    number of consumers; R, F and M stay exact.
+    An edge's rank is off by less than 0.1 % of the consumers, and by nothing for a few thousand; R, F and M stay exact.
     """
     m = _rfm_measures(sends, uses, as_of)
-    edges = m.agg(
-        F.percentile_approx("R", QUINTILE_EDGES, accuracy).cast("array<double>").alias("_re"),
-        F.percentile_approx("F", QUINTILE_EDGES, accuracy).cast("array<double>").alias("_fe"),
-        F.percentile_approx("M", QUINTILE_EDGES, accuracy).cast("array<double>").alias("_me"),
-    )
+    edges = approximate_percentiles(m, ["R", "F", "M"], QUINTILE_EDGES).toDF("_re", "_fe", "_me")
     return _rfm_from_edges(m, edges)
 
 

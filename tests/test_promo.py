@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
+
 from pyspark.sql import functions as F
 
+from quaystone.operators.quantiles import approximate_percentiles
 from quaystone.plans import quality
 from quaystone.plans.promo import dashboard, reports
 from quaystone.plans.promo.base import read_promo
@@ -33,6 +36,28 @@ def test_approximate_quintiles_follow_their_edges(spark, small_dir):
         assert 1 <= a.R_score <= 5 and 1 <= a.F_score <= 5 and 1 <= a.M_score <= 5
 
 
+def test_approximate_percentiles_keep_their_rank_bound(spark):
+    fractions = [0.2, 0.4, 0.6, 0.8]
+    for rows in (1, 7, 833, 300_000):
+        values = spark.range(rows).select((F.col("id") * 7919 % 100_003).cast("double").alias("v"), F.lit(None).alias("w"))
+        found, nothing = approximate_percentiles(values, ["v", "w"], fractions).first()
+        exact = sorted(i * 7919 % 100_003 for i in range(rows))
+        assert nothing is None
+        for edge, fraction in zip(found, fractions):
+            place = fraction * (rows - 1)
+            if rows < 8000:
+                low = exact[int(place)]
+                assert abs(edge - (low + place % 1 * (exact[min(int(place) + 1, rows - 1)] - low))) < 1e-6
+            assert bisect_left(exact, edge) - 0.001 * rows - 1 <= place <= bisect_right(exact, edge) + 0.001 * rows
+
+
+def test_quintiles_of_few_consumers_are_exact(spark, small_dir):
+    t = read_promo(spark, small_dir)
+    exact, sketched = (sorted(map(tuple, job(t.sends, t.uses).collect()))
+                       for job in (reports.promo_rfm_quantile, reports.promo_rfm_quantile_approx))
+    assert sketched == exact
+
+
 def test_quality_report_passes_on_built_dashboard(spark, small_dir):
     report = quality.run_promo_quality_report(spark, small_dir).collect()
     assert len(report) == 12
