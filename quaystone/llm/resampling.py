@@ -1,9 +1,10 @@
 """Importance resampling: keep the texts that look most like a target set.
 
 Two generative models count hashed words and word pairs, one over the target
-texts and one over all texts.  A text's weight is the log ratio of their
-likelihoods.  Adding Gumbel noise to the weights and taking the largest ``k``
-samples without replacement in proportion to the ratios.
+texts and one over all texts.  A text's weight follows the log ratio of their
+likelihoods, without differences that chance explains and scaled for length (see
+``ngram_log_ratios`` and ``importance_weights``).  Adding Gumbel noise to the weights
+and taking the largest ``k`` samples without replacement in proportion to their exponentials.
 """
 
 from __future__ import annotations
@@ -139,10 +140,21 @@ def resample(documents: DataFrame, share: float, seed: int = 0) -> DataFrame:
     return keyed.withColumn("kept", F.col("sample_key") >= least)
 
 
+def mark_targets(documents: DataFrame, labels: DataFrame, most_targets: int = 200_000) -> DataFrame:
+    """``doc_id``, ``text`` and ``is_target`` of every document: labelled good and not toxic.
+
+    A document with several labels is a target if all say so.  The target model is fitted on at most ``most_targets``
+    documents, chosen by a hash of their ids, so the list of them can go to every task and no text has to move.
+    """
+    good = F.coalesce((F.col("quality") == 1) & (F.col("toxic") == 0), F.lit(False))
+    targets = labels.where("doc_id is not null").groupBy("doc_id").agg(F.min(good).alias("is_target")).where("is_target")
+    some = targets.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_targets)
+    return documents.select("doc_id", "text").join(F.broadcast(some), "doc_id", "left")
+
+
 def run_importance_resampling(spark: SparkSession, base: str) -> DataFrame:
     """Resamples ``documents`` towards those labelled good and not toxic; keeps the share of labels that say so."""
-    labels = read_table(spark, base, "labels").select(
-        "doc_id", F.coalesce((F.col("quality") == 1) & (F.col("toxic") == 0), F.lit(False)).alias("is_target"))
-    share = labels.agg(F.avg(F.col("is_target").cast("double"))).first()[0]
-    documents = read_table(spark, base, "documents").select("doc_id", "text").join(labels, "doc_id", "left")
-    return resample(documents, 1.0 if share is None else share)
+    labels = read_table(spark, base, "labels")
+    good = F.coalesce((F.col("quality") == 1) & (F.col("toxic") == 0), F.lit(False))
+    share = labels.agg(F.avg(good.cast("double"))).first()[0]
+    return resample(mark_targets(read_table(spark, base, "documents"), labels), 1.0 if share is None else share)
