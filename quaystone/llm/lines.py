@@ -61,25 +61,31 @@ def line_starts(texts: pa.Array, wrap_words: int):
     return block, offsets, starts[heads], mix(np.add.reduceat(words * turn, heads)), np.searchsorted(heads, first)
 
 
-def _line_windows(documents: DataFrame, window: int, wrap_words: int) -> DataFrame:
-    """``doc_id``, the window's first line and its hash, for all windows of all texts.
+def _repeats(hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Which windows have an equal one before them in the same text."""
+    order = np.lexsort((hashes, owner))
+    again = np.zeros(len(hashes), bool)
+    again[order[1:]] = (np.diff(owner[order]) == 0) & (hashes[order][1:] == hashes[order][:-1])
+    return again
 
-    The hash is NULL where the same text has an equal window before.
-    """
+
+def _line_windows(documents: DataFrame, window: int, wrap_words: int) -> DataFrame:
+    """``doc_id`` and hash of the distinct windows of each text, and a row with a NULL hash for texts that repeat one."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in text_pieces(batches, "text"):
             _, _, _, lines, first = line_starts(piece.column("text"), wrap_words)
             hashes, at = window_hashes(lines, first, window)
             owner = np.searchsorted(first, at, side="right") - 1
-            order = np.lexsort((hashes, owner))
-            again = np.zeros(len(at), bool)
-            again[order[1:]] = (np.diff(owner[order]) == 0) & (hashes[order][1:] == hashes[order][:-1])
+            again = _repeats(hashes, owner)
+            repeating = np.unique(owner[again])
             yield pa.RecordBatch.from_arrays(
-                [piece.column("doc_id").take(pa.array(owner)), pa.array(at - first[owner], pa.int32()),
-                 pa.array(hashes.view(np.int64), mask=again)], ["doc_id", "line", "window_hash"])
+                [piece.column("doc_id").take(pa.array(np.append(owner[~again], repeating))),
+                 pa.array(np.append(hashes[~again].view(np.int64), np.zeros(len(repeating), np.int64)),
+                          mask=np.arange(len(at) - again.sum() + len(repeating)) >= len(at) - again.sum())],
+                ["doc_id", "window_hash"])
 
-    return documents.select("doc_id", "text").mapInArrow(cut, "doc_id long, line int, window_hash long")
+    return documents.select("doc_id", "text").mapInArrow(cut, "doc_id long, window_hash long")
 
 
 def remove_repeated_lines(documents: DataFrame, window: int = 3, wrap_words: int = 24) -> DataFrame:
@@ -88,7 +94,8 @@ def remove_repeated_lines(documents: DataFrame, window: int = 3, wrap_words: int
     A text with fewer than ``window`` lines, an empty text and NULL stay as they
     are.  Of equal texts the one with the smallest ``doc_id`` stays whole; the
     others lose all lines and become empty.  Rows that repeat an id are one
-    document and treated alike.  A row without an id takes no part and stays.
+    document: none removes a passage of another, and equal texts stay equal.  A
+    row without an id takes no part and stays.
     Columns of any other name pass through, but for one named ``lines_removed``.
     """
     documents = documents.drop("lines_removed")
@@ -97,8 +104,8 @@ def remove_repeated_lines(documents: DataFrame, window: int = 3, wrap_words: int
     shared = (windows.where("window_hash is not null").groupBy("window_hash")
               .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id"))
     later = (windows.join(shared.select("window_hash", "first_id"), "window_hash").where("doc_id > first_id")
-             .select("doc_id", "line").union(windows.where("window_hash is null").select("doc_id", "line")))
-    marked = later.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line").alias("_lines"))
+             .select("doc_id", "window_hash").union(windows.where("window_hash is null")))
+    marked = later.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("window_hash").alias("_windows"))
     carried = F.struct(*[c for c in documents.columns if c != "text"])
     rows = documents.select(F.col("doc_id").cast("long").alias("_key"), carried.alias("_row"), "text").join(
         marked, F.col("_key") == F.col("_id"), "left")
@@ -106,14 +113,19 @@ def remove_repeated_lines(documents: DataFrame, window: int = 3, wrap_words: int
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             removed, texts = np.zeros(batch.num_rows, np.int32), batch.column("text")
-            marked = np.flatnonzero(batch.column("lines").is_valid().to_numpy(zero_copy_only=False)).tolist()
+            marked = np.flatnonzero(batch.column("windows").is_valid().to_numpy(zero_copy_only=False)).tolist()
             if marked:
                 texts = texts.to_pylist()
             for i in marked:
-                block, _, starts, _, _ = line_starts(pa.array([texts[i]]), wrap_words)
+                block, _, starts, lines, first = line_starts(pa.array([texts[i]], pa.string()), wrap_words)
+                hashes, at = window_hashes(lines, first, window)
+                elsewhere = batch.column("windows")[i].values.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+                gone = at[np.isin(hashes, elsewhere) | _repeats(hashes, np.zeros(len(at), np.int64))]
+                if not len(gone):
+                    continue
                 keep = np.ones(len(starts), bool)
                 for k in range(window):
-                    keep[np.array(batch.column("lines")[i].as_py()) + k] = False
+                    keep[gone + k] = False
                 borders = np.append(starts, len(block))
                 borders[0] = 0
                 left = b"".join(block[borders[j]:borders[j + 1]].tobytes() for j in np.flatnonzero(keep))
@@ -126,7 +138,7 @@ def remove_repeated_lines(documents: DataFrame, window: int = 3, wrap_words: int
 
     others = [c for c in documents.columns if c != "text"]
     row_type = documents.select(F.struct(*others).alias("row")).schema["row"].dataType.simpleString()
-    cleaned = rows.select(F.col("_row").alias("row"), "text", F.col("_lines").alias("lines")).mapInArrow(
+    cleaned = rows.select(F.col("_row").alias("row"), "text", F.col("_windows").alias("windows")).mapInArrow(
         cut, f"row {row_type}, text string, lines_removed int")
     columns = [F.col("text") if c == "text" else F.col("row").getField(c).alias(c) for c in documents.columns]
     return cleaned.select(*columns, "lines_removed")

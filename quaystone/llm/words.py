@@ -90,6 +90,15 @@ def word_hashes(block: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     """A 64-bit hash of each word's bytes, the same wherever the word stands."""
     if not len(starts):
         return np.empty(0, np.uint64)
+    if len(starts) > 1 and ends[-1] - starts[0] > PIECE_BYTES:  # a very long text: a part at a time
+        cuts = np.searchsorted(starts, np.arange(starts[0], ends[-1], PIECE_BYTES))
+        cuts = np.unique(np.append(cuts, len(starts)))
+        return np.concatenate([word_hashes(block[starts[a]:ends[b - 1]], starts[a:b] - starts[a], ends[a:b] - starts[a])
+                               if b - a < len(starts) else _hash(block, starts, ends) for a, b in zip(cuts[:-1], cuts[1:])])
+    return _hash(block, starts, ends)
+
+
+def _hash(block: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     size = PIECE_BYTES
     while size < len(block) + 1:
         size *= 2

@@ -5,14 +5,17 @@ from __future__ import annotations
 import os
 import random
 
+import pyarrow as pa
 import pytest
 
+from quaystone.llm import words
 from quaystone.llm.decontamination import common_subsequence, find_contamination
 from quaystone.llm.language import identify_languages, language_prototypes
 from quaystone.llm.lines import remove_repeated_lines
 from quaystone.llm.pieces import PieceEncoder, encode_documents
 from quaystone.llm.quality import quality_verdicts
-from quaystone.llm.resampling import kth_largest, resample
+from quaystone.llm.resampling import kth_largest, mark_targets, resample
+from quaystone.llm.words import text_block, word_bounds, word_hashes
 
 ODD = {1: None, 2: "", 3: " \n\t ", 4: "  two  spaces ", 5: "ﬁ ▁x ①\n\né", 6: "a" * 30_000, 7: "tail  "}
 
@@ -30,6 +33,23 @@ def test_repeated_passages_stay_once(table, prose):
     assert remove_repeated_lines(table([])).collect() == []
 
 
+def test_rows_that_share_an_id_but_not_their_text(table, prose):
+    shared, own = "\n".join(prose(i, 8) for i in range(3)), "\n".join(prose(i, 8) for i in range(10, 16))
+    rows = [(1, shared), (2, f"{own}\n{shared}"), (2, shared), (2, None), (2, "short"), (None, shared)]
+    found = remove_repeated_lines(table(rows)).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in found) == sorted(
+        [(1, shared), (2, own), (2, ""), (2, ""), (2, "short"), (0, shared)])
+
+
+def test_long_blocks_hash_like_short_ones(monkeypatch):
+    texts = pa.array([" ".join(f"w{i % 977}" for i in range(5000)), "", "x" * 3000, "end of it"])
+    block, offsets = text_block(texts)
+    starts, ends, _ = word_bounds(block, offsets)
+    whole = word_hashes(block, starts, ends)
+    monkeypatch.setattr(words, "PIECE_BYTES", 1000)
+    assert (word_hashes(block, starts, ends) == whole).all()
+
+
 def test_a_passage_inside_paragraphs_goes_at_any_offset(table, prose):
     shared = prose(9, 100)
     texts = {1: f"{prose(1, 40)} {shared} {prose(2, 30)}"}
@@ -145,6 +165,16 @@ def test_resampling_prefers_texts_like_the_target(spark, prose):
     assert [kth_largest(values, "x", k, bins=2) for k in range(1, 7)] == [9, 7, 5, 1, 1, 1]
 
 
+def test_several_labels_make_one_target(spark):
+    # Made-up labels: some repeat, one document is labelled both ways.
+    labels = spark.createDataFrame([(1, 1, 0), (1, 1, 0), (2, 1, 0), (2, 0, 0), (3, None, 0), (None, 1, 0), (9, 1, 0)],
+                                   "doc_id long, quality int, toxic int")
+    documents = spark.createDataFrame([(i, "text", 5) for i in range(5)], "doc_id long, text string, quality int")
+    marked = mark_targets(documents, labels)
+    assert sorted((r.doc_id, r.is_target) for r in marked.collect()) == [(0, None), (1, True), (2, None), (3, None), (4, None)]
+    assert mark_targets(documents, labels, most_targets=0).where("is_target").count() == 0
+
+
 def test_quality_limits_and_outliers(table, prose):
     texts = {i: prose(i, 100) for i in range(300)}
     texts |= {900: None, 901: "", 902: "too short", 903: "again and " * 60, 904: " ".join(f"{w}***" for w in prose(1, 80).split())}
