@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quaystone.llm.groups import map_groups
-from quaystone.llm.words import LOWER_ASCII, mix, text_block, text_pieces, word_bounds, word_hashes
+from quaystone.llm.words import LOWER_ASCII, mix, text_block, text_pieces, word_bounds, word_dictionary, word_hashes
 from quaystone.sources.tables import read_table
 
 LONGEST = 5
@@ -44,10 +44,7 @@ def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]
     block = LOWER_ASCII[block]
     starts, ends, first = word_bounds(block, offsets, _IN_WORD)
     owner = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
-    borders = np.append(0, np.cumsum(ends - starts))
-    words = pa.LargeStringArray.from_buffers(
-        len(starts), pa.py_buffer(borders.astype(np.int64)), pa.py_buffer(block[_IN_WORD[block]]))
-    return words.dictionary_encode(), owner, np.searchsorted(np.flatnonzero(_BREAK[block]), starts) + owner
+    return word_dictionary(block, starts, ends, _IN_WORD), owner, np.searchsorted(np.flatnonzero(_BREAK[block]), starts) + owner
 
 
 def _hashes(texts: pa.Array, seed: int) -> np.ndarray:

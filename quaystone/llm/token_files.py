@@ -18,6 +18,7 @@ import json
 import os
 import re
 import uuid
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,17 +28,21 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quaystone.llm.words import text_block, text_pieces
+from quaystone.llm.words import LOWER_ASCII, NOT_SPACE, text_block, text_pieces, word_dictionary
 from quaystone.sources.storage import storage_path
 from quaystone.sources.tables import read_table
 
-CACHED_WORDS = 600_000
-SLICE_CHARACTERS = 1 << 20
+CACHED_WORDS = 1_000_000
 
 # Rules under which a text can be encoded word by word: no step looks across a space.
 _NORMALIZERS = [{"type": "NFC"}, {"type": "Lowercase"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}]
 _SPACE_FREE_PATTERNS = [r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"]
 
+# Between an ASCII letter or digit and a sign no rule looks to the other side; an apostrophe may belong to letters.
+_LETTER, _SIGN = 2, 3
+_KIND = np.array([_LETTER if chr(b).isalnum() else _SIGN if 0x20 < b < 0x7F and b != 0x27 else 0 for b in range(128)]
+                 + [0] * 128, np.uint8)
+
 # For each control byte, the lengths of its four numbers.
 _LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uint8) + np.uint8(1)
 _HEADER = np.dtype([("documents", "<i8"), ("ids", "<i8"), ("data", "<i8")])
@@ -86,32 +91,54 @@ class TextEncoder:
             and all(s["type"] == "ByteLevel" and not s["add_prefix_space"] and not s["use_regex"] for s in rest)
             and not any(t["lstrip"] or t["rstrip"] or t["single_word"] or re.search(r"\s", t["content"])
                         for t in rules["added_tokens"]))
+        self.lower = self.by_word and {"type": "Lowercase"} in rules["normalizer"]["normalizers"]
+        self.special = [t["content"].lower().encode() for t in rules["added_tokens"]]
         self.known: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _slices(self, text: str) -> Iterator[list[str]]:
-        """The text's words, a bounded part of it at a time."""
-        start = 0
-        while start < len(text):
-            stop = text.find(" ", start + SLICE_CHARACTERS)
-            stop = len(text) if stop < 0 else stop
-            yield text[start:stop].replace("\n", " ").split(" ")
-            start = stop
-
-    def encode(self, text: str) -> np.ndarray:
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _cut(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """Parts that can be encoded by themselves, and each text's first part.
+
+        Parts end at spaces and, unless a text may hold a special token, between ASCII letters or digits and signs.
+        """
+        block, offsets = text_block(texts)
+        small = LOWER_ASCII[block]
+        inside = NOT_SPACE[block]
+        new = np.zeros(len(block) + 1, bool)
+        new[1:-1] = inside[1:] != inside[:-1]
+        new[offsets] = True
+        if not any(t in small.tobytes() for t in self.special):
+            block, kind = small if self.lower else block, _KIND[block]
+            new[1:-1] |= kind[1:] * kind[:-1] == _LETTER * _SIGN
+        borders = np.flatnonzero(new)
+        used = inside[borders[:-1]]
+        starts, ends = borders[:-1][used], borders[1:][used]
+        return word_dictionary(block, starts, ends, NOT_SPACE), np.searchsorted(starts, offsets)
+
+    def _ids_of_words(self, words: list[str]) -> list[bytes]:
+        found = [self.known.get(w) for w in words]
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        for i, ids in zip(missing, self._ids([words[i] for i in missing])):
+            found[i] = ids
+            if len(self.known) < CACHED_WORDS:  # frequent words come first and stay
+                self.known[words[i]] = ids
+        return found
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where those of each text begin and end."""
         if not self.by_word:
-            return np.frombuffer(self._ids([text])[0], "<u4")
-        parts = []
-        for words in self._slices(text):
-            new = [w for w in set(words) if w not in self.known]
-            if new:
-                if len(self.known) > CACHED_WORDS:
-                    self.known, new = {}, list(set(words))
-                self.known.update(zip(new, self._ids(new)))
-            parts += map(self.known.__getitem__, words)
-        return np.frombuffer(b"".join(parts), "<u4")
+            parts = self._ids([t or "" for t in texts.to_pylist()])
+            return np.frombuffer(b"".join(parts), "<u4"), np.cumsum([0, *map(len, parts)]) // 4
+        words, first = self._cut(texts)
+        parts = self._ids_of_words(words.dictionary.to_pylist())
+        ids, borders = np.frombuffer(b"".join(parts), "<u4"), np.cumsum([0, *map(len, parts)]) // 4
+        index = words.indices.to_numpy()
+        sizes = np.diff(borders)[index]
+        done = np.append(0, np.cumsum(sizes))
+        at = np.repeat((borders[index] - done[:-1]).astype(np.int32), sizes)
+        return ids[at + np.arange(done[-1], dtype=np.int32)], done[first]
 
 
 @lru_cache(maxsize=2)
@@ -135,7 +162,9 @@ def encode_texts(documents: DataFrame, tokenizer_path: str, end_id: int, kind: s
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = _encoder(tokenizer_path), np.array([end_id], kind).tobytes()
         for piece in text_pieces(batches, "text"):
-            ids = [encoder.encode(t or "").astype(kind).tobytes() + end for t in piece.column("text").to_pylist()]
+            numbers, borders = encoder.encode(piece.column("text"))
+            numbers, borders = numbers.astype(kind), borders.tolist()
+            ids = [numbers[a:b].tobytes() + end for a, b in zip(borders[:-1], borders[1:])]
             yield pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
@@ -240,7 +269,7 @@ def store_token_ids(documents: DataFrame, folder: str, tokenizer_path: str, end_
 
     NULL and empty texts have only the end id.  Every row is a document, also one that repeats another or has
     no id.  An empty table gives files without documents and an empty result.  A text of any length is one
-    document; its words are encoded a part at a time.  Columns other than ``doc_id`` and ``text`` are ignored.
+    document.  Columns other than ``doc_id`` and ``text`` are ignored.
     """
     kind = id_type(tokenizer_path, end_id)
     write_token_files(encode_texts(documents, tokenizer_path, end_id, kind), folder, kind)

@@ -69,6 +69,13 @@ def word_bounds(block: np.ndarray, offsets: np.ndarray, in_word: np.ndarray = NO
     return starts, ends, np.searchsorted(starts, offsets)
 
 
+def word_dictionary(block: np.ndarray, starts: np.ndarray, ends: np.ndarray, in_word: np.ndarray) -> pa.DictionaryArray:
+    """The words that ``word_bounds`` found with the same ``in_word``, in order, each distinct text once."""
+    borders = np.append(0, np.cumsum(ends - starts)).astype(np.int64)
+    return pa.LargeStringArray.from_buffers(
+        len(starts), pa.py_buffer(borders), pa.py_buffer(block[in_word[block]])).dictionary_encode()
+
+
 @lru_cache(maxsize=1)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     out = []

@@ -7,6 +7,7 @@ import random
 import tempfile
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from quaystone.llm.token_files import TextEncoder, pack_numbers, store_token_ids, unpack_numbers
@@ -33,9 +34,14 @@ def test_words_encode_as_whole_texts_do():
     assert encoder.by_word
     rng = random.Random(3)
     letters = list("aBé'sDt.,!? \n\t\r\x0b\x1c  ́ͅΣσς日本ǅİ12½<|>") + ["<|endoftext|>", "don't ", "Å"]
-    for _ in range(300):
-        text = "".join(rng.choice(letters) for _ in range(rng.randrange(40)))
-        assert encoder.encode(text).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    texts = ["".join(rng.choice(letters) for _ in range(rng.randrange(40))) for _ in range(300)]
+    special = ["a<|endoftext|>B", "<|ENDOFTEXT|>", "x. <|startoftext|>y"]
+    assert special[0] not in texts
+    for texts, by_word in ((texts, True), (texts[:9] + special, True), (texts, False)):
+        encoder.by_word = by_word
+        ids, borders = encoder.encode(pa.array(texts))
+        for text, start, end in zip(texts, borders[:-1], borders[1:]):
+            assert ids[start:end].tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def test_files_give_back_every_document_in_order(spark, table, prose):
