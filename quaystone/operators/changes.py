@@ -118,3 +118,15 @@ def versioned_history(changes: DataFrame, key_field: str = "id", within: Sequenc
         F.date_format("_day", "yyyy-MM-dd").alias("start_date"),
         F.coalesce(F.date_format(end, "yyyy-MM-dd"), F.lit(OPEN_END_DATE)).alias("end_date"),
     )
+
+
+def unbroken_runs(rows: DataFrame, key: str, order: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Numbers, as ``run``, the unbroken runs of equal ``values`` in each key's rows as ``order`` sorts them.
+
+    A value that comes back after another starts a new run; NULL equals NULL.
+    """
+    along = Window.partitionBy(key).orderBy(*order)
+    now = F.struct(*values)
+    starts = F.row_number().over(along) == 1
+    return rows.withColumn("_new", (starts | ~F.lag(now).over(along).eqNullSafe(now)).cast("int")).withColumn(
+        "run", F.sum("_new").over(along)).drop("_new")

@@ -11,9 +11,10 @@ import datetime as dt
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quaystone.operators.changes import unbroken_runs
 from quaystone.plans.logistics import summaries
 from quaystone.plans.logistics.summaries import (AS_OF, ND_HORIZONS, REPORT_HORIZONS, all_horizons, horizon_rows,
                                                  sum_horizons)
@@ -44,6 +45,27 @@ def logistics_dim_truck(trucks: DataFrame, teams: DataFrame, models: DataFrame,
                     "model_type", "model_type_name", "brand", "brand_name", "load_weight", "license_expire_date"))
 
 
+def logistics_dim_driver(trips: DataFrame, truck_dimension: DataFrame) -> DataFrame:
+    """Which truck each driver drove from when to when, with the truck's fleet and organisation.
+
+    A period lasts while a driver keeps to one truck, as first or second driver, and ends where the next one starts;
+    the newest is open.  Trips without a driver or a start say nothing about one.
+    """
+    seats = F.explode(F.array(*[F.struct(F.col(f"driver{n}_emp_id").alias("driver_id"), F.col(f"driver{n}_name").alias("name"))
+                                for n in (1, 2)]))
+    driven = trips.select(seats.alias("driver"), "id", "truck_id", "actual_start_time").select(
+        "driver.*", "id", "truck_id", "actual_start_time").where("driver_id is not null and actual_start_time is not null")
+    periods = unbroken_runs(driven, "driver_id", ["actual_start_time", "id"], ["truck_id"]).groupBy(
+        "driver_id", "run", "truck_id").agg(
+        F.max_by("name", F.struct("actual_start_time", "id")).alias("driver_name"), F.count("*").alias("trip_count"),
+        F.min("actual_start_time").alias("start_time"))
+    following = F.lead("start_time").over(Window.partitionBy("driver_id").orderBy("run"))
+    truck = truck_dimension.select(F.col("id").alias("truck_id"), "truck_no", "team_id", "team_name", "org_id", "org_name")
+    return periods.withColumn("end_time", following).join(truck, "truck_id", "left").select(
+        "driver_id", "driver_name", "truck_id", "truck_no", "team_id", "team_name", "org_id", "org_name", "start_time",
+        "end_time", "trip_count")
+
+
 def logistics_dim_shift(shifts: DataFrame, lines: DataFrame) -> DataFrame:
     """Live shifts with their line, its endpoints, distance and estimated minutes, and the planned drivers and truck."""
     line = lines.select(F.col("id").alias("line_id"), F.col("name").alias("line_name"), "line_no", "start_org_id",
@@ -188,6 +210,10 @@ def run_logistics_dim_truck(spark: SparkSession, base: str) -> DataFrame:
                                _places(spark, base))
 
 
+def run_logistics_dim_driver(spark: SparkSession, base: str) -> DataFrame:
+    return logistics_dim_driver(run_logistics_fact_trip(spark, base), run_logistics_dim_truck(spark, base))
+
+
 def run_logistics_dim_shift(spark: SparkSession, base: str) -> DataFrame:
     return logistics_dim_shift(*_snapshots(spark, base, "shift_info", "line_info"))
 

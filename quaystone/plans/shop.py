@@ -128,6 +128,18 @@ def commerce_order_detail(lines: DataFrame, orders: DataFrame, activities: DataF
         _amount("split_total_amount").alias("split_total_amount"), "dt"))
 
 
+def commerce_coupon_used(coupons: DataFrame, lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Coupons used by order lines, dated by the line, with order, user and the discount that the coupon gave.
+
+    A coupon whose line has not landed keeps its row, without a date.
+    """
+    line = lines.select(F.col("id").alias("order_detail_id"), "order_id", "sku_id", F.col("create_time").alias("used_time"),
+                        _amount("split_coupon_amount").alias("coupon_amount"))
+    return (coupons.join(line, "order_detail_id", "left").join(_named(orders, "order_id", user_id="user_id"), "order_id", "left")
+            .select("id", "coupon_id", "user_id", "order_id", "order_detail_id", "sku_id", _day("used_time").alias("date_id"),
+                    "used_time", "coupon_amount"))
+
+
 def _payments(payments: DataFrame) -> DataFrame:
     """Per paid order the last payment's type and time and the sum of all payments."""
     return payments.where(F.col("payment_status") == PAID).groupBy("order_id").agg(
@@ -229,6 +241,10 @@ def run_commerce_pay_detail(spark: SparkSession, base: str) -> DataFrame:
                                read_snapshot(spark, base, "base_dic"))
 
 
+def run_commerce_coupon_used(spark: SparkSession, base: str) -> DataFrame:
+    return commerce_coupon_used(*(read_snapshot(spark, base, t) for t in ("order_detail_coupon", "order_detail", "order_info")))
+
+
 def run_commerce_trade_flow(spark: SparkSession, base: str) -> DataFrame:
     return commerce_trade_flow(*(read_snapshot(spark, base, t) for t in (
         "order_info", "payment_info", "order_status_log")))

@@ -38,6 +38,11 @@ def test_order_lines_payments_and_flow(spark):
     (paid,) = shop.commerce_pay_detail(detail, payments, dictionary).collect()
     assert (paid.id, paid.payment_type_name, paid.date_id) == (10, "card", "2025-01-02")
 
+    coupons = spark.createDataFrame([(5, 10, 77), (6, 99, 78)], "id long, order_detail_id long, coupon_id long")
+    used = shop.commerce_coupon_used(coupons, lines, orders).orderBy("id").collect()
+    assert [(r.coupon_id, r.user_id, r.order_id, r.date_id, r.coupon_amount) for r in used] == [
+        (77, 7, 1, "2025-01-01", D(0)), (78, None, None, None, None)]
+
     flow = shop.commerce_trade_flow(orders, payments, statuses).orderBy("id", "callback_time").collect()
     assert [(r.id, r.payment_amount, r.callback_date, r.finish_date) for r in flow] == [
         (1, D(20), "2025-01-01", "2025-01-05"), (1, D(5), "2025-01-02", "2025-01-05"), (2, D(0), None, None)]

@@ -77,3 +77,20 @@ def test_activity_rules_in_words(spark):
     rows = {r.activity_rule_id: r for r in shop.commerce_dim_activity(activities, rules, names).collect()}
     assert [rows[i].benefit_rule for i in (1, 2, 3)] == ["10.00 off from 100.00", "pay 8.00/10 from 3 pieces", None]
     assert (rows[1].activity_type_name, rows[3].activity_name) == ("money off", None)
+
+
+def test_driver_periods_last_while_the_truck_stays_the_same(spark):
+    # Made-up trips: Ann drives truck 1, then 2, then 1 again; Bob joins once as second driver.
+    rows = [(1, 7, "Ann", None, None, 1, "2025-01-01 08:00:00"), (2, 7, "Ann", None, None, 1, "2025-01-02 08:00:00"),
+            (3, 7, "Anna", 8, "Bob", 2, "2025-01-03 08:00:00"), (4, 7, "Ann", None, None, 1, "2025-01-04 08:00:00"),
+            (5, 8, "Bob", None, None, None, "2025-01-05 08:00:00"), (6, 8, "Bob", None, None, None, "2025-01-06 08:00:00"),
+            (7, 8, "Bob", None, None, 3, None)]
+    driven = spark.createDataFrame(rows, "id long, driver1_emp_id long, driver1_name string, driver2_emp_id long, "
+                                         "driver2_name string, truck_id long, actual_start_time string")
+    trucks = spark.createDataFrame([(1, "T1", 5, "north", 9, "hub")], "id long, truck_no string, team_id long, "
+                                                                     "team_name string, org_id long, org_name string")
+    found = trips.logistics_dim_driver(driven, trucks).orderBy("driver_id", "start_time").collect()
+    assert [(r.driver_id, r.driver_name, r.truck_id, r.team_name, r.start_time[8:10], r.end_time and r.end_time[8:10],
+             r.trip_count) for r in found] == [
+        (7, "Ann", 1, "north", "01", "03", 2), (7, "Anna", 2, None, "03", "04", 1), (7, "Ann", 1, "north", "04", None, 1),
+        (8, "Bob", 2, None, "03", "05", 1), (8, "Bob", None, None, "05", None, 2)]
