@@ -12,6 +12,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+
 def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
