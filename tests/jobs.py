@@ -6,6 +6,7 @@ from quaystone.plans import boards, commerce, pages, quality, shop
 from quaystone.plans.logistics import base as lbase
 from quaystone.plans.logistics import facts as lfacts
 from quaystone.plans.logistics import loads as lloads
+from quaystone.plans.logistics import routes
 from quaystone.plans.logistics import summaries as lsum
 from quaystone.plans.promo import dashboard, layers, reports
 from quaystone.streaming import loads as streams
@@ -20,4 +21,4 @@ def _collect(*modules) -> dict:
     return out
 
 
-JOBS = _collect(pages, boards, commerce, quality, shop, lbase, lfacts, lloads, lsum, dashboard, layers, reports, streams)
+JOBS = _collect(pages, boards, commerce, quality, shop, lbase, lfacts, lloads, lsum, routes, dashboard, layers, reports, streams)
