@@ -15,12 +15,14 @@ before the shuffle.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaystone.functions.columns import keep_name_chars, parse_wall_clock, shift_hours
+from quaystone.sources import storage
+from quaystone.sources.files import write_clustered_table
 from quaystone.sources.tables import read_table
 
 # Consumer tiers, highest first: high value, potential, regular, churned.
@@ -78,21 +80,37 @@ def tier_of(total: str | Column) -> Column:
 
 @dataclass(frozen=True)
 class PromoTables:
-    """The raw promo inputs of one load."""
+    """The promo inputs of one load; ``are_distinct`` says that sends and uses are already distinct and parsed."""
 
     activity: DataFrame
     agent: DataFrame
     product: DataFrame
     send: DataFrame
     use: DataFrame
+    are_distinct: bool = False
 
     @property
     def sends(self) -> DataFrame:
-        return distinct_sends(self.send)
+        return self.send if self.are_distinct else distinct_sends(self.send)
 
     @property
     def uses(self) -> DataFrame:
-        return distinct_uses(self.use)
+        return self.use if self.are_distinct else distinct_uses(self.use)
+
+
+def cluster_promo(spark: SparkSession, t: PromoTables, name: str, buckets: int | None = None) -> PromoTables:
+    """Stores distinct sends and uses once, bucketed by ``send_id``, for builds that read them many times.
+
+    A use then meets its send without a shuffle.  Free-text remarks are left out.  ``name`` tells the tables of one
+    build from those of others; the number of buckets defaults to that of shuffle partitions.
+    """
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    stored = {}
+    for kind, df in {"send": t.sends.drop("remark"), "use": t.uses}.items():
+        table = f"promo_{name}_{kind}"
+        write_clustered_table(df, table, storage.storage_path(spark, "promo", "clustered", table), [], "send_id", buckets)
+        stored[kind] = spark.table(table)
+    return replace(t, **stored, are_distinct=True)
 
 
 def read_promo(spark: SparkSession, base: str) -> PromoTables:

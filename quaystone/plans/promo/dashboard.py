@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quaystone.functions.columns import fraction, score_at_least, score_at_most
-from quaystone.plans.promo.base import PromoTables, clean_agents, read_promo, tier_of
+from quaystone.plans.promo.base import PromoTables, clean_agents, cluster_promo, read_promo, tier_of
 from quaystone.plans.promo.measures import funnel, mean_promo, tier_funnel, zero, zero_amount
 from quaystone.sources import storage
 
@@ -198,9 +198,10 @@ DASHBOARD_TABLES = (
 def build_dashboard(spark: SparkSession, t: PromoTables, out: str) -> DataFrame:
     """Stores the eight dashboard tables under ``out``; returns each table's stored row count.
 
-    RFM is stored first and the three tier tables read the stored copy.
-    Every write replaces its table, so a rerun gives the same contents.
+    Distinct sends and uses are stored first, clustered, and all tables read those; the three tier tables read the
+    stored RFM.  Every write replaces its table, so a rerun gives the same contents.
     """
+    t = cluster_promo(spark, t, "dashboard")
     sends, uses = t.sends, t.uses
     storage.replace_table(promo_overview(sends, uses), f"{out}/ads_promo_overview")
     storage.replace_table(promo_time_trend(sends, uses), f"{out}/ads_promo_time_trend")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quaystone.functions.columns import round_rate_percent, wall_clock_literal
 from quaystone.operators.quantiles import approximate_percentiles, exact_percentiles_by_group
-from quaystone.plans.promo.base import PromoTables, clean_agents, read_promo, tier_of, uses_with_sends
+from quaystone.plans.promo.base import PromoTables, clean_agents, cluster_promo, read_promo, tier_of, uses_with_sends
 from quaystone.plans.promo.dashboard import NO_PAYMENT_RECENCY, consumer_activity
 from quaystone.plans.promo.layers import promo_dim_shop, promo_fact_activity
 from quaystone.plans.promo.measures import funnel, tier_funnel, zero, zero_amount
@@ -439,7 +439,7 @@ def run_promo_report_export(spark: SparkSession, base: str) -> DataFrame:
     """Publishes the quintile tiers first, then the reports built on the stored tiers."""
     from quaystone.plans import serving
 
-    t = read_promo(spark, base)
+    t = cluster_promo(spark, read_promo(spark, base), "reports")
     tiers = serving.publish_all(spark, {"promo_rfm_quantile": (promo_rfm_quantile(t.sends, t.uses), ["consumer_id"])},
                                 "promo")
     rfm = serving.stored(spark, "promo", "promo_rfm_quantile")
