@@ -138,6 +138,33 @@ def test_whole_text_encoding_gives_the_same_ranges(model_path):
     assert quick[2].tolist() == whole[2].tolist()
 
 
+@pytest.mark.parametrize("squeeze", [True, False])
+@pytest.mark.parametrize("rule", ["nmt_nfkc", "nmt_nfkc_cf"])
+def test_a_character_map_gives_the_ids_and_ranges_of_the_library(model_path, tmp_path, rule, squeeze):
+    import sentencepiece
+    from sentencepiece import sentencepiece_model_pb2 as parts
+
+    proto = parts.ModelProto.FromString(open(model_path, "rb").read())
+    rules = parts.ModelProto.FromString(sentencepiece.SentencePieceNormalizer(rule_name=rule).serialized_model_proto())
+    proto.normalizer_spec.precompiled_charsmap = rules.normalizer_spec.precompiled_charsmap
+    proto.normalizer_spec.remove_extra_whitespaces = squeeze
+    path = tmp_path / "mapped.model"
+    path.write_bytes(proto.SerializeToString())
+    library, encoder = sentencepiece.SentencePieceProcessor(model_file=str(path)), PieceEncoder(str(path))
+    rng = random.Random(5)
+    signs = ["  ", " ", " ", "ﬁ", "①", "Ａ", "e\u0301", "\u0301", "é", "日本", "ｶﾞ", "½", "\u3000", "\u00a0", "\n", "\t", "▁", "😀",
+             "the", "And", "\u200b", "ﷺ", "한", "\u1112\u1161", "ß", "\x00", "\x7f"]
+    texts = ["", " ", "   ", " \u3000", "\u200b", *("".join(rng.choices(signs, k=rng.randrange(1, 25))) for _ in range(400))]
+    for by_word in (True, False):
+        encoder.by_word = by_word
+        for text, (ids, starts, ends) in zip(texts, encoder.encode(texts)):
+            pieces = library.encode(text, return_type="proto").pieces
+            assert ids.tolist() == [*(p.id for p in pieces), library.eos_id()], repr(text)
+            for p, start, end in zip(pieces, starts.tolist(), ends.tolist()):
+                if not library.is_byte(p.id):  # the library gives a character's bytes no ranges of their own
+                    assert (start, end) == (p.begin, p.end), (text, p.piece)
+
+
 def test_languages_are_told_apart(spark, table):
     rng = random.Random(2)
     sounds = {"aa": ["ka", "lo", "mi"], "bb": ["sch", "ung", "ver"], "cc": ["éau", "tion", "qu"]}
