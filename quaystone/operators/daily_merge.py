@@ -10,7 +10,7 @@ Everything lies under one folder, in a subfolder for each run:
 
 * ``rows``: the rows that were new, by range of their key.  Keys that are given out
   in order lie in few ranges at a time, and a run reads only those.
-* ``results``: the results of the touched keys, by landing day.
+* ``results``: the results of the touched keys as of each landing day.
 * ``full_rows`` and ``full_results``: everything up to that run in one place, written
   every few runs so that readers never open many small ones.
 * ``receipts``: how many rows each merged day held, written last.  A run without
@@ -23,7 +23,7 @@ from collections.abc import Callable, Collection
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -33,12 +33,20 @@ class DailyMerge:
     The landed table has ``key`` (a whole number; rows without one are left out), ``dt`` (landing day, text) and any
     other columns; rows that are equal in all columns count once.  ``rebuild`` gets rows with another column,
     ``as_of``, and returns the results of each ``key`` and ``as_of`` from the rows that share both.
+
+    Rows are dealt out by key to so many tasks that each gets about ``rows_per_task`` landed ones, which bounds the
+    memory of a task whatever the table's size.
     """
 
     def __init__(self, spark: SparkSession, out: str, rebuild: Callable[[DataFrame], DataFrame],
-                 range_size: int = 1_000_000, days_per_run: int = 100, runs_between_full: int = 10):
+                 range_size: int = 1_000_000, days_per_run: int = 100, runs_between_full: int = 10,
+                 rows_per_task: int = 50_000):
         self.spark, self.out, self.rebuild = spark, out, rebuild
         self.range_size, self.days_per_run, self.runs_between_full = range_size, days_per_run, runs_between_full
+        self.rows_per_task, self.tasks = rows_per_task, 1
+
+    def _deal_out(self, landed_rows: int) -> None:
+        self.tasks = max(1, -(-landed_rows // self.rows_per_task))
 
     def _read(self, kind: str, runs: Collection[int]) -> DataFrame:
         return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), (
@@ -64,6 +72,7 @@ class DailyMerge:
         """Merges all days with rows that have not been merged, and those in ``again``; returns the current result."""
         landed = landed.where("key is not null")
         found = {r["dt"]: r["count"] for r in landed.groupBy("dt").count().collect()}
+        self._deal_out(sum(found.values()))
         receipts = self._receipts()
         merged = {r["day"]: r["n"] for r in receipts}
         run = max((r["run"] for r in receipts), default=0)
@@ -80,7 +89,8 @@ class DailyMerge:
 
     def _merge_days(self, landed: DataFrame, days: list[str], known: list[str], again: Collection[str], run: int) -> None:
         arriving, stored = landed.where(F.col("dt").isin(days)), self._stored("rows", run - 1)
-        new = arriving.distinct()
+        # In order of keys, so that a task writes to few ranges.
+        new = arriving.repartitionByRange(self.tasks, "key").distinct()
         if known:
             new = arriving.subtract(stored.where(F.col("dt").isin(known)).select(*landed.columns))
         in_range = F.floor(F.col("key") / self.range_size).cast("long")
@@ -88,21 +98,28 @@ class DailyMerge:
          .option("maxRecordsPerFile", 5_000_000).parquet(f"{self.out}/rows/run={run}"))
         new = self.spark.read.schema(
             landed.withColumn("key_range", in_range).schema).parquet(f"{self.out}/rows/run={run}")
-        touched = new.select("key", "key_range", "dt")
-        if again:
-            touched = touched.union(arriving.where(F.col("dt").isin(list(again))).select("key", in_range, "dt"))
-        since = touched.groupBy("key").agg(F.min("dt").alias("since"))
-        rows = new
+        repeated = [d for d in days if d in again]
+        rows = new.withColumn("touches", F.lit(True))
         if stored is not None:
+            touched = new.select("key", "key_range")
+            if repeated:
+                touched = touched.union(arriving.where(F.col("dt").isin(repeated)).select("key", in_range))
             ranges = [r[0] for r in touched.select("key_range").distinct().collect()]
-            rows = new.unionByName(stored.where(F.col("key_range").isin(ranges)).select(*new.columns))
-        rows = rows.drop("key_range").join(since, "key")
-        as_of = rows.where("dt >= since").select("key", F.col("dt").alias("as_of")).distinct()
-        results = self.rebuild(rows.drop("since").join(as_of, "key").where("dt <= as_of"))
+            earlier = stored.where(F.col("key_range").isin(ranges)).select(*new.columns)
+            rows = rows.unionByName(earlier.join(touched.select("key").distinct(), "key", "left_semi").withColumn(
+                "touches", F.col("dt").isin(repeated) if repeated else F.lit(False)))
+        # Each row counts for the landing days of its key from its own on, as far as new rows change their results.
+        along = Window.partitionBy("key")
+        rows = rows.drop("key_range").repartition(self.tasks, "key").select(
+            "*", F.min(F.when(F.col("touches"), F.col("dt"))).over(along).alias("since"),
+            F.collect_set("dt").over(along).alias("landing_days"))
+        first = F.greatest("dt", "since")
+        rows = rows.withColumn("as_of", F.explode(F.filter("landing_days", lambda day: day >= first))).drop(
+            "touches", "since", "landing_days")
         # A row without a result says that the key was touched, for keys that have no result any more, or not yet.
-        stored_results = results.withColumn("is_result", F.lit(True)).unionByName(as_of, allowMissingColumns=True)
-        (stored_results.withColumn("day", F.col("as_of")).hint("rebalance", "day").write.mode("overwrite")
-         .partitionBy("day").parquet(f"{self.out}/results/run={run}"))
+        as_of = rows.select("key", "as_of").distinct()
+        results = self.rebuild(rows).withColumn("is_result", F.lit(True)).unionByName(as_of, allowMissingColumns=True)
+        results.write.mode("overwrite").parquet(f"{self.out}/results/run={run}")
 
     def _write_full(self, run: int) -> None:
         before = run - 1
@@ -119,11 +136,12 @@ class DailyMerge:
 
     def _newest(self, results: DataFrame) -> DataFrame:
         """The results of each key as of the newest day that touched it, from the newest run that merged that day."""
-        newest = results.groupBy("key").agg(F.max(F.struct("as_of", "run")).alias("newest"))
-        newest = newest.select("key", "newest.as_of", "newest.run")
-        return results.join(newest, ["key", "as_of", "run"], "left_semi")
+        last = F.max(F.struct("as_of", "run")).over(Window.partitionBy("key"))
+        return results.repartition(self.tasks, "key").withColumn("last", last).where(
+            "as_of = last.as_of and run = last.run").drop("last")
 
     def _results(self, rows: DataFrame) -> DataFrame:
+        # ``day`` is in results that were stored in a folder for each day.
         return self._newest(rows).where("is_result").drop("key", "as_of", "run", "day", "is_result")
 
     def current(self, run: int, landed: DataFrame) -> DataFrame:
@@ -135,5 +153,7 @@ class DailyMerge:
 
     def after(self, day: str) -> DataFrame:
         """The result after landing day ``day``, with all rows that have landed for that day and earlier ones since."""
-        runs = sorted({r["run"] for r in self._receipts()})
+        receipts = self._receipts()
+        self._deal_out(sum(r["n"] for r in receipts))
+        runs = sorted({r["run"] for r in receipts})
         return self._results(self._read("results", runs).where(F.col("as_of") <= day))

@@ -23,9 +23,14 @@ from quaystone.sources import storage
 from quaystone.sources.tables import table_path
 
 
+def _histories(rows: DataFrame) -> DataFrame:
+    # The key is there, so the images before the changes need not be sorted along.
+    return versioned_history(rows.withColumn("before", F.struct(F.col("key").alias("id"))), within=["as_of"])
+
+
 def history_load(spark: SparkSession, out: str, days_per_run: int = 100) -> DailyMerge:
     """The stored waybill history under ``out``; a waybill with new rows is rebuilt from all that landed of it."""
-    return DailyMerge(spark, out, lambda rows: versioned_history(rows, within=["as_of"]), days_per_run=days_per_run)
+    return DailyMerge(spark, out, _histories, days_per_run=days_per_run)
 
 
 def merge_history_daily(spark: SparkSession, changes: DataFrame, out: str, rerun: Collection[str] = ()) -> DataFrame:

@@ -93,6 +93,20 @@ def test_a_run_reads_only_the_key_ranges_it_touches(spark, small_dir):
     assert any(re.search(rf"key_range#\d+L? = {key // 10}\)", f) for f in filters), filters
 
 
+def test_no_task_rebuilds_many_more_rows_than_asked_for(spark, small_dir):
+    from quaystone.plans.logistics.loads import history_load
+
+    changes = read_table(spark, small_dir, "waybill_changes").where("dt <= '2025-01-20'").withColumn(
+        "key", F.coalesce("after.id", "before.id"))
+    load, sizes = history_load(spark, _fresh()), []
+    load.rows_per_task = 20
+    rebuild = load.rebuild
+    load.rebuild = lambda rows: sizes.extend(
+        r["count"] for r in rows.drop("as_of").distinct().groupBy(F.spark_partition_id()).count().collect()) or rebuild(rows)
+    load.merge(changes)
+    assert sum(sizes) == changes.distinct().count() and max(sizes) <= 100
+
+
 def test_history_of_deleted_and_replayed_waybills_equals_a_full_build(spark, small_dir):
     changes = read_table(spark, small_dir, "waybill_changes").where("dt <= '2025-01-20'")
     merged = merge_history_daily(spark, changes.union(changes.where("op = 'd'")), _fresh())
