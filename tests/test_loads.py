@@ -113,6 +113,17 @@ def test_waybill_state_stream_over_many_batches_equals_latest(spark, small_dir):
     assert _rows(state) == _rows(logistics_waybill_latest(changes))
 
 
+def test_many_small_landed_files_take_one_micro_batch(spark, small_dir):
+    from quaystone.plans.logistics.facts import logistics_waybill_latest
+
+    src, out = _fresh(), _fresh()
+    changes = read_table(spark, small_dir, "waybill_changes")
+    changes.repartition(12).write.parquet(os.path.join(src, "waybill_changes.parquet"))
+    state = streams.stream_waybill_state(spark, read_stream(spark, src, "waybill_changes"), out)
+    assert _rows(state) == _rows(logistics_waybill_latest(changes))
+    assert len([f for f in os.listdir(f"{out}/changed") if f.startswith("batch_id=")]) == 1
+
+
 def test_landed_text_round_trips(spark, small_dir):
     t = read_promo(spark, small_dir)
     out = _fresh()
