@@ -2,9 +2,9 @@
 
 1. One pass counts the benchmark's terms in all documents for their weights
    (inverse frequency).
-2. A randomised SVD of weighted passages, those of the benchmark and of a bounded
-   sample of documents, gives a latent space.  Each round multiplies the passages
-   in their tasks and adds up one row per term.
+2. A randomised SVD of weighted passages, those of the benchmark and of all
+   documents, gives a latent space.  Each round multiplies the passages in their
+   tasks and adds up one row per term.
 3. Every document is read in overlapping passages of several lengths.  A passage that
    holds most of an item's words also holds one of its rarest and carries enough weight.
    It is compared with the items of which that is true, and those with a large enough
@@ -35,6 +35,10 @@ STEP = 8
 # A term that makes up more than one in so many words says next to nothing about a passage.
 COMMON = 1000
 PAIRS_AT_ONCE = 100_000
+
+# Most words of a passage are among these few terms, so their counts are multiplied as a dense matrix.
+FREQUENT_TERMS = 512
+PASSAGES_AT_ONCE = 8192
 _LETTERS = np.array([b >= 0x80 or chr(b).isalnum() for b in range(256)])
 
 
@@ -109,17 +113,38 @@ class Benchmark:
     def weigh(self, counts: np.ndarray, total: int) -> None:
         self.weight = np.maximum(np.log((1 + total) / (1 + counts)) - np.log(COMMON), 0.05)
         self.energy = np.append(self.weight ** 2, 0).astype(np.float32)
+        self.frequent = np.argsort(-counts, kind="stable")[:FREQUENT_TERMS]
 
     def image(self, passages: list[np.ndarray], basis: np.ndarray) -> np.ndarray:
         """Each passage, given by the slots of its terms, in the space that the columns of ``basis`` span."""
         return np.array([self.weight[s] @ basis[s] for s in passages]).reshape(len(passages), basis.shape[1])
 
-    def gram_times(self, passages: list[np.ndarray], basis: np.ndarray) -> np.ndarray:
-        """The terms' products over all passages, times ``basis``; only terms that a passage has are touched."""
-        total = np.zeros(basis.shape)
-        for slots, image in zip(passages, self.image(passages, basis)):
-            np.add.at(total, slots, self.weight[slots, None] * image)
-        return total
+    def gram_times(self, slots: np.ndarray, passage: np.ndarray, basis: np.ndarray) -> np.ndarray:
+        """The terms' products over all passages, times ``basis``.
+
+        ``slots`` has the terms of one passage after the other and ``passage`` the number of each term's passage.
+        """
+        weighted, size = (basis * self.weight[:, None]).astype(np.float32), len(self.frequent)
+        total, column = np.zeros(basis.shape), np.full(len(self.weight), -1)
+        column[self.frequent] = np.arange(size)
+        cuts = np.searchsorted(passage, np.arange(0, passage.max(initial=-1) + 1 + PASSAGES_AT_ONCE, PASSAGES_AT_ONCE))
+        for start, stop in zip(cuts[:-1], cuts[1:]):
+            if start == stop:
+                continue
+            own, at = slots[start:stop], passage[start:stop] - passage[start]
+            place, count = column[own], int(at[-1]) + 1
+            dense = place >= 0
+            counts = np.bincount(at[dense] * size + place[dense], minlength=count * size).reshape(count, size).astype(np.float32)
+            images = counts @ weighted[self.frequent]
+            own, at = own[~dense], at[~dense]
+            if len(own):
+                heads = np.flatnonzero(np.diff(at, prepend=-1))
+                images[at[heads]] += np.add.reduceat(weighted[own], heads)
+                order = np.argsort(own, kind="stable")
+                heads = np.flatnonzero(np.diff(own[order], prepend=-1))
+                total[own[order[heads]]] += np.add.reduceat(images[at[order]], heads)
+            total[self.frequent] += counts.T @ images
+        return total * self.weight[:, None]
 
     def fit(self, basis: np.ndarray) -> None:
         # The last row is that of words outside the benchmark.
@@ -185,13 +210,15 @@ def latent_basis(passages: DataFrame, bench, rank: int, rounds: int = 1, passage
             b, total = bench.value, np.zeros(shared.value.shape)
             for piece in text_pieces(batches, "text"):
                 words, first = _words(piece.column("text"))
-                slots = b.slot[_terms(words)]
-                parts = [slots[i:min(i + passage_words, stop)] for start, stop in zip(first[:-1], first[1:])
-                         for i in range(start, stop, passage_words)]
-                total += b.gram_times([p[p >= 0] for p in parts], shared.value)
-            total = total.astype(np.float32)
+                slots, sizes = b.slot[_terms(words)], np.diff(first)
+                parts = -(-sizes // passage_words)
+                passage = np.repeat(np.cumsum(parts) - parts, sizes) + (
+                    np.arange(len(words)) - np.repeat(first[:-1], sizes)) // passage_words
+                known = slots >= 0
+                total += b.gram_times(slots[known], passage[known], shared.value)
+            seen = np.flatnonzero(total.any(axis=1))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(range(len(total)), pa.int64()), pa.array([row.tobytes() for row in total], pa.binary())],
+                [pa.array(seen, pa.int64()), pa.array([row.tobytes() for row in total[seen].astype(np.float32)], pa.binary())],
                 ["slot", "vector"])
 
         def add(rows: pa.Table) -> pa.RecordBatch:
@@ -200,14 +227,18 @@ def latent_basis(passages: DataFrame, bench, rank: int, rounds: int = 1, passage
                                               ["slot", "vector"])
 
         schema = "slot long, vector binary"
-        basis = bench.value.gram_times(bench.value.slots, shared.value)
+        own, others = bench.value.slots, np.zeros(basis.shape)
+        item = np.repeat(np.arange(len(own)), [len(s) for s in own])
+        basis = bench.value.gram_times(np.concatenate(own), item, shared.value)
         for slot, vector in map_groups(passages.select("text").mapInArrow(multiply, schema), ["slot"], add, schema).collect():
-            basis[slot] += np.frombuffer(vector, np.float32)
+            others[slot] = np.frombuffer(vector, np.float32)
+        # The benchmark counts as much as all documents, however many those are.
+        basis = basis / max(np.linalg.norm(basis), 1e-9) + others / max(np.linalg.norm(others), 1e-9)
     return np.linalg.qr(basis)[0]
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, cosine: float = 0.5, covered: float = 0.75,
-                       rank: int = 64, fit_documents: int = 2000, max_items: int = 200_000) -> DataFrame:
+                       rank: int = 64, max_items: int = 200_000) -> DataFrame:
     """``doc_id``, ``item_id``, ``word``, ``cosine`` and ``covered`` for each document that holds a benchmark item.
 
     ``word`` is the first word of the best passage.  ``benchmark`` has
@@ -215,8 +246,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, cosine: float
     its text alone.  It is broadcast, so more than ``max_items`` rows
     raise an error.  Items and documents without words match nothing.  Repeated
     items are reported each, repeated documents too.  An empty side gives an
-    empty result.  Other columns are ignored.  ``fit_documents`` bounds the sample
-    that shapes the latent space; all documents are searched.
+    empty result.  Other columns are ignored.  Term weights and the latent space
+    come from all documents, and all are searched.
     """
     spark = documents.sparkSession
     schema = "doc_id long, item_id long, word long, cosine double, covered double"
@@ -230,9 +261,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, cosine: float
     counts, total = _term_counts(texts, spark.sparkContext.broadcast(bench))
     bench.weigh(counts, total)
     shared = spark.sparkContext.broadcast(bench)
-    every = max(1, texts.count() // fit_documents)
-    sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0)
-    bench.fit(latent_basis(sample, shared, min(rank, len(bench.items))))
+    bench.fit(latent_basis(texts, shared, min(rank, len(bench.items))))
     shared = spark.sparkContext.broadcast(bench)
     least = 0.999 * bench.least_energy(covered)
 

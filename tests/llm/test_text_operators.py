@@ -78,6 +78,16 @@ def test_benchmark_items_are_found_when_words_change(spark, table, prose):
     assert find_contamination(table([]), benchmark).collect() == []
 
 
+def test_the_latent_space_follows_from_all_documents(spark, table, prose):
+    benchmark = spark.createDataFrame([(i, prose(200 + i, 30, 300)) for i in range(8)], "item_id long, text string")
+    texts = [prose(i, 40, 300) for i in range(4500)] + [f"{prose(9000 + i, 20, 300)} {prose(200 + i, 30, 300)}" for i in range(8)]
+    found = []
+    for first in (0, 1_000_000):  # the same texts under other ids
+        rows = find_contamination(table({first + i: t for i, t in enumerate(texts)}), benchmark).collect()
+        found.append({(r.doc_id - first, r.item_id): r.cosine for r in rows})
+    assert len(found[0]) >= 8 and found[0] == pytest.approx(found[1], abs=1e-4)
+
+
 def test_only_a_given_answer_must_be_there(spark, table, prose):
     item, other = prose(300, 24), " ".join(f"plain{i}" for i in range(6))
     texts = {i: prose(i, 300) for i in range(40)} | {50: f"{prose(60, 70)} {item} {other} {prose(61, 90)}"}
