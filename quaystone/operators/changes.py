Rebuild waybill histories without shuffling their rows again

Symptom: logistics_history_daily_merge shuffled 460 MB for 30 MB of input.
Evidence: rows were dealt out by waybill, then the history computed the waybill's id anew, so Spark no longer knew where the rows were and shuffled them twice more (140 and 150 MB) after each had been copied for several landing days.
Fix: the history takes the id that is there, and the touched days of a waybill come from one small aggregate instead of all copied rows.
Effect: at 1 GB of input CPU 872 -> 695 s, shuffle 5.23 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 1.07 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 208 -> 208 MB; at 6 GB of input CPU 3360 -> 3065 s, shuffle 32.18 -> 7.76 GB, spill 5.31 -> 2.43 GB, read 8.21 -> 6.40 GB, longest task 11 -> 20 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 803 -> 755 s, shuffle 5.23 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 1.07 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 208 -> 208 MB.

@@ -82,9 +82,11 @@ def local_day(ts_millis: str | Column = "ts", zone_hours: int = LOCAL_ZONE_HOURS
     return F.to_date(F.timestamp_add("HOUR", F.lit(zone_hours), epoch_millis_to_ntz(c)))
 
 
-def versioned_history(changes: DataFrame, key_field: str = "id", within: Sequence[str] = ()) -> DataFrame:
+def versioned_history(changes: DataFrame, key_field: str | None = "id", within: Sequence[str] = ()) -> DataFrame:
     """Slowly changing history (type 2): one version per key and change day.
 
+    Without ``key_field``, ``changes`` hold their ``key`` already; if they are partitioned by it, they stay where they are.
+
     With ``within``, changes that differ in those columns have histories of their own; the columns and ``key`` are
     then part of the result.
 
@@ -95,7 +97,7 @@ def versioned_history(changes: DataFrame, key_field: str = "id", within: Sequenc
     non-delete change then gives that one-day version).
     """
     # A maximum is the same with and without replays, so they need no removal here.
-    k = with_key(changes, key_field).withColumn("_day", local_day())
+    k = (with_key(changes, key_field) if key_field else changes).withColumn("_day", local_day())
     per_day = k.groupBy("key", *within, "_day").agg(
         F.max(F.struct("ts", "after.update_time", "op")).alias("_last"),
         F.max(F.when(F.col("op") != DELETE_OP, change_order())).alias("_last_live"),

@@ -108,16 +108,18 @@ class DailyMerge:
             earlier = stored.where(F.col("key_range").isin(ranges)).select(*new.columns)
             rows = rows.unionByName(earlier.join(touched.select("key").distinct(), "key", "left_semi").withColumn(
                 "touches", F.col("dt").isin(repeated) if repeated else F.lit(False)))
+        rows = rows.drop("key_range")
+        first_touched, landing_days = F.min(F.when(F.col("touches"), F.col("dt"))), F.collect_set("dt")
+        # A row without a result says that the key was touched, for keys that have no result any more, or not yet.
+        as_of = rows.groupBy("key").agg(first_touched.alias("since"), landing_days.alias("landing_days")).select(
+            "key", F.explode(F.filter("landing_days", lambda day: day >= F.col("since"))).alias("as_of"))
         # Each row counts for the landing days of its key from its own on, as far as new rows change their results.
         along = Window.partitionBy("key")
-        rows = rows.drop("key_range").repartition(self.tasks, "key").select(
-            "*", F.min(F.when(F.col("touches"), F.col("dt"))).over(along).alias("since"),
-            F.collect_set("dt").over(along).alias("landing_days"))
+        rows = rows.repartition(self.tasks, "key").select(
+            "*", first_touched.over(along).alias("since"), landing_days.over(along).alias("landing_days"))
         first = F.greatest("dt", "since")
         rows = rows.withColumn("as_of", F.explode(F.filter("landing_days", lambda day: day >= first))).drop(
             "touches", "since", "landing_days")
-        # A row without a result says that the key was touched, for keys that have no result any more, or not yet.
-        as_of = rows.select("key", "as_of").distinct()
         results = self.rebuild(rows).withColumn("is_result", F.lit(True)).unionByName(as_of, allowMissingColumns=True)
         results.write.mode("overwrite").parquet(f"{self.out}/results/run={run}")
 

@@ -24,8 +24,8 @@ from quaystone.sources.tables import table_path
 
 
 def _histories(rows: DataFrame) -> DataFrame:
-    # The key is there, so the images before the changes need not be sorted along.
-    return versioned_history(rows.withColumn("before", F.struct(F.col("key").alias("id"))), within=["as_of"])
+    # A key computed anew would make Spark shuffle the rows again, although all rows of a key are together.
+    return versioned_history(rows, key_field=None, within=["as_of"])
 
 
 def history_load(spark: SparkSession, out: str, days_per_run: int = 100) -> DailyMerge:

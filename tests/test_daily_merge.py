@@ -111,3 +111,47 @@ def test_history_of_deleted_and_replayed_waybills_equals_a_full_build(spark, sma
     changes = read_table(spark, small_dir, "waybill_changes").where("dt <= '2025-01-20'")
     merged = merge_history_daily(spark, changes.union(changes.where("op = 'd'")), _fresh())
     assert _rows(merged) == _rows(logistics_waybill_history(changes))
+
+
+def test_histories_are_rebuilt_without_another_shuffle(spark, small_dir):
+    from quaystone.plans.logistics.loads import history_load
+
+    changes = read_table(spark, small_dir, "waybill_changes").where("dt <= '2025-01-05'").withColumn(
+        "key", F.coalesce("after.id", "before.id"))
+    load, plans = history_load(spark, _fresh()), []
+    load.rows_per_task = 20
+    rebuild = load.rebuild
+
+    def planned(rows):
+        histories = rebuild(rows)
+        plans.append(histories._jdf.queryExecution().executedPlan().toString())
+        return histories
+
+    load.rebuild = planned
+    load.merge(changes)
+    assert plans[0].count("Exchange ") == 1, plans[0]
+
+
+def test_odd_changes_in_a_merged_history(spark):
+    image = "struct<id:bigint,status:string,update_time:string>"
+    day = 86_400_000
+    rows = [  # made up for the test
+        ("c", (1, "placed", "08:00"), None, day, "2025-01-01"),
+        ("c", (1, "placed", "08:00"), None, day, "2025-01-01"),  # repeated
+        ("u", (1, "paid", None), (1, "placed", "08:00"), day, "2025-01-03"),  # landed late, without a time
+        ("u", (1, None, "09:00"), None, 3 * day, "2025-01-02"),
+        ("d", None, (2, "placed", "08:00"), day, "2025-01-01"),  # nothing to close
+        ("c", (3, "placed", "08:00"), None, None, "2025-01-02"),  # no time of change
+        ("u", (None, "lost", "08:00"), (4, "placed", "07:00"), day, "2025-01-02"),  # the key is in the old image only
+        ("c", (None, "lost", "08:00"), None, day, "2025-01-02"),  # no key
+        ("c", None, None, day, "2025-01-02"),
+    ]
+    changes = spark.createDataFrame(rows, f"op string, after {image}, before {image}, ts bigint, dt string").withColumn(
+        "key", F.coalesce("after.id", "before.id"))
+    from quaystone.plans.logistics.loads import history_load
+
+    load = history_load(spark, _fresh())
+    load.merge(changes.where("dt = '2025-01-02'"))
+    assert _rows(load.merge(changes)) == [
+        (1, "placed", "08:00", "1970-01-02", "1970-01-03"), (1, None, "09:00", "1970-01-04", "9999-12-31"),
+        (3, "placed", "08:00", None, "9999-12-31"), (None, "lost", "08:00", "1970-01-02", "9999-12-31")]
