@@ -168,8 +168,10 @@ def promo_rfm_quantile(sends: DataFrame, uses: DataFrame, as_of: dt.datetime = A
     R counts whole 24-hour periods from the last payment to ``as_of``.  The
     edges come from ``exact_percentiles``, which ranks the distinct values in
     buckets instead of one aggregation buffer, so no task holds every value.
+    That reads the measures several times, so they are stored once, one row per
+    consumer, in the session's checkpoint folder.
     """
-    m = _rfm_measures(sends, uses, as_of)
+    m = _rfm_measures(sends, uses, as_of).checkpoint()
     long = m.select(F.explode(F.array(*[F.struct(F.lit(c).alias("g"), F.col(c).cast("double").alias("v"))
                                         for c in ("R", "F", "M")])).alias("x")).select("x.*")
     per = exact_percentiles_by_group(long, QUINTILE_EDGES)
@@ -197,27 +199,25 @@ def promo_period_overview(sends: DataFrame, uses: DataFrame, agent: DataFrame, r
     """Overall sends, uses and valid uses for the latest 1, 7 and 30 dates, plus one all-time row per tier.
 
     The dates are those of the shop-day summary (any date with a send or a
-    use).  The N-th latest date is found on the distinct-date list, whose size
-    is the calendar, and attached as a one-row anchor.
+    use).  Sends and uses are counted once, per date and tier; this list, whose
+    size is the calendar, is then ranked by date and added up for every row.
     """
     u = uses_with_sends(uses, sends, ["consumer_id"])
-    daily = funnel(sends.select(F.to_date("send_ts").alias("d"), "actual_promo_amount"),
-                   u.select(F.to_date("pay_ts").alias("d"), "pay_amount", "is_valid_use"), ["d"]
-                   ).where(F.col("d").isNotNull())
-    ranked = daily.select("d", "send_count", "use_count", "valid_use_count",
-                          F.dense_rank().over(Window.orderBy(F.col("d").desc())).alias("_rank"))
-    overall = []
-    for n in LATEST_DATE_WINDOWS:
-        overall.append(ranked.where(F.col("_rank") <= n).agg(
-            F.sum("send_count").alias("send_count"), F.sum("use_count").alias("use_count"),
-            F.sum("valid_use_count").alias("valid_use_count")).select(
-            F.lit(OVERALL_LEVEL).alias("user_level"), F.lit(n).alias("period"), "*"))
-    by_tier = tier_funnel(sends, u.drop("consumer_id"), rfm.select("consumer_id", "user_level"), []).where(
-        F.col("user_level").isNotNull()).select(
-        "user_level", F.lit(0).alias("period"), "send_count", "use_count", "valid_use_count")
-    out = overall[0]
-    for o in overall[1:] + [by_tier]:
-        out = out.unionByName(o)
+    counts = ["send_count", "use_count", "valid_use_count"]
+    daily = tier_funnel(sends.withColumn("d", F.to_date("send_ts")), u.withColumn("d", F.to_date("pay_ts")), rfm, ["d"])
+    rank = F.when(F.col("d").isNotNull(), F.dense_rank().over(Window.orderBy(F.col("d").desc_nulls_last())))
+
+    def row(level, period: int):
+        return F.struct(level.alias("user_level"), F.lit(period).alias("period"))
+
+    overall = {n: row(F.lit(OVERALL_LEVEL), n) for n in LATEST_DATE_WINDOWS}
+    counted_in = F.array(*[F.when(F.col("_rank") <= n, r) for n, r in overall.items()],
+                         F.when(F.col("user_level").isNotNull(), row(F.col("user_level"), 0)))
+    parts = daily.withColumn("_rank", rank).select(F.explode(F.array_compact(counted_in)).alias("row"), *counts)
+    # The overall rows are there without any date, too.
+    always = sends.sparkSession.range(1).select(F.explode(F.array(*overall.values())).alias("row"))
+    out = parts.unionByName(always, allowMissingColumns=True).groupBy("row.user_level", "row.period").agg(
+        *[F.sum(c).alias(c) for c in counts])
     return out.select(
         "user_level", F.col("period").cast("int").alias("period"),
         zero("send_count").cast("long").alias("send_count"),

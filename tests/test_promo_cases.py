@@ -72,6 +72,39 @@ def test_null_sku_is_its_own_group_and_overview_counts_all_uses(spark):
     assert abs(over.conversion_rate - 5 / 3) < 1e-12
 
 
+def _overview(sends, uses, agents):
+    rows = reports.promo_period_overview(sends, uses, agents, reports.promo_rfm_quantile(sends, uses)).collect()
+    return sorted((r.user_level, r.period, r.send_count, r.use_count, r.valid_use_count, r.use_rate) for r in rows)
+
+
+def test_period_overview_of_unknown_sends_consumers_and_times(spark):
+    sends, uses, agents = _frames(spark)
+    # Made up for the test: a send without a consumer, and a use of an unknown send on the latest date of all.
+    sends = sends.unionByName(distinct_sends(spark.createDataFrame(
+        [("S4", "A1", "P1", None, "C1", None, 100, 5, "2025-03-29 10:00:00", None)], SEND)))
+    uses = uses.unionByName(distinct_uses(spark.createDataFrame(
+        [("X6", "S4", "O6", "2025-03-29 12:00:00", None, 1), ("X7", "S8", "O7", "2025-04-02 12:00:00", None, 1),
+         ("X8", "S1", "O8", "no time", None, 1)], USE)))
+    assert _overview(sends, uses, agents) == [
+        ("整体", 1, 0, 1, 0, Decimal("0.00")), ("整体", 7, 3, 7, 2, Decimal("233.33")),
+        ("整体", 30, 3, 7, 2, Decimal("233.33")), ("潜力用户", 0, 2, 2, 0, Decimal("100.00")),
+        ("高价值用户", 0, 1, 3, 1, Decimal("300.00"))]
+
+
+def test_period_overview_without_rows_has_its_overall_rows(spark):
+    sends, uses, agents = _frames(spark)
+    assert _overview(sends.limit(0), uses.limit(0), agents) == [("整体", n, 0, 0, 0, Decimal("0.00")) for n in (1, 7, 30)]
+
+
+def test_period_overview_reads_the_sends_for_its_rows_and_its_uses_only(spark, small_dir):
+    from quaystone.plans.promo.base import read_promo
+
+    t = read_promo(spark, small_dir)
+    rfm = reports.promo_rfm_quantile(t.sends, t.uses)
+    plan = reports.promo_period_overview(t.sends, t.uses, t.agent, rfm)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("promo_send.parquet") == 2 and plan.count("promo_use.parquet") == 1
+
+
 def test_fixed_rfm_scores_and_tiers(spark):
     sends, uses, _ = _frames(spark)
     rfm = {r.consumer_id: r for r in dashboard.promo_rfm_fixed(sends, uses).collect()}
